@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing
 from tabprep.functions.text import split_answers
-from tabprep.operators._shape import long_text
+from tabprep.operators._shape import long_text, rows_from_structs
 
 
 def _pieces(long: DataFrame, delimiters: Mapping[str, str]):
@@ -58,33 +58,31 @@ def explode_answers(
 def answer_counts(df: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
     """Per column and answer: lines listing it at least once and their share of answering lines.
 
-    A line answers a column when its value is not missing. Each answering line
-    also emits one marker row, so answers and denominators come out of the
-    same single aggregation; the denominators (one per column) then join back
-    as a broadcast whose size is the number of columns.
+    A line answers a column when its value is not missing. Answers are counted
+    with one aggregation over the exploded distinct answers of each line; the
+    answering lines per column come from a one-row aggregate over the same
+    table and join back as a broadcast whose size is the number of columns.
     """
-    long = long_text(df, list(delimiters)).filter(~is_missing(F.col("value")))
-    marked = long.select(
-        "column_name",
-        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(_pieces(long, delimiters))).alias("__a"),
-    )
+    columns = list(delimiters)
+    long = long_text(df, columns).filter(~is_missing(F.col("value")))
     counts = (
-        marked.select("column_name", F.explode("__a").alias("answer"))
+        long.select("column_name", F.explode(F.array_distinct(_pieces(long, delimiters))).alias("answer"))
         .groupBy("column_name", "answer")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    answering = counts.filter(F.col("answer").isNull()).select(
-        "column_name", F.col("lines").alias("__answering")
+    wide = df.agg(*[F.count_if(~is_missing(c)).alias(f"a{i}") for i, c in enumerate(columns)])
+    answering = rows_from_structs(
+        wide,
+        [
+            F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("__answering"))
+            for i, c in enumerate(columns)
+        ],
     )
-    return (
-        counts.filter(F.col("answer").isNotNull())
-        .join(F.broadcast(answering), "column_name")
-        .select(
-            "column_name",
-            "answer",
-            "lines",
-            (F.col("lines") / F.col("__answering")).alias("share"),
-        )
+    return counts.join(F.broadcast(answering), "column_name").select(
+        "column_name",
+        "answer",
+        "lines",
+        (F.col("lines") / F.col("__answering")).alias("share"),
     )
 
 

@@ -92,35 +92,44 @@ def profile_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def first_line_per_key(stream: DataFrame, key: str = "Respondent", order: str = "received_at") -> DataFrame:
+def first_line_per_key(
+    stream: DataFrame,
+    key: str = "Respondent",
+    order: str = "received_at",
+    buckets: int = 1024,
+) -> DataFrame:
     """The first line received per key, emitted once; later lines of the key are dropped.
 
-    Within a micro-batch the line with the smallest ``order`` wins; across
-    micro-batches a per-key flag in the state store remembers that the key has
-    been emitted. Lines equal in key and ``order`` must be identical.
+    Keys are hashed into ``buckets`` state groups. For each group touched by a
+    micro-batch, the batch's lines are ordered by ``order``, reduced to the
+    first line per key, and compared with the keys the group has already
+    emitted (kept in the state store), so a key is emitted exactly once across
+    micro-batches and restarts. Bucketing keeps the number of Python calls per
+    micro-batch at most ``buckets`` however many keys arrive; choose about one
+    bucket per ten thousand expected keys so that each group's state stays
+    small. Lines equal in key and ``order`` must be identical.
     """
     schema = stream.schema
+    keyed = stream.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
     def keep_first(
-        _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        _bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
+        seen = set(state.get[0]) if state.exists else set()
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
             return
-        best = None
-        for pdf in batches:
-            candidate = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
-                best = candidate
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
+        lines = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        first = lines.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
+        new = first[~first[key].isin(seen)]
+        if len(new):
+            state.update((sorted(seen.union(int(k) for k in new[key])),))
+            yield new.drop(columns="__bucket")
+
+    return keyed.groupBy("__bucket").applyInPandasWithState(
         keep_first,
         outputStructType=schema,
-        stateStructType="emitted boolean",
+        stateStructType="emitted array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
