@@ -100,9 +100,12 @@ def first_line_per_key(
 ) -> DataFrame:
     """The first line received per key, emitted once; later lines of the key are dropped.
 
-    Keys are hashed into ``buckets`` state groups. For each group touched by a
-    micro-batch, the batch's lines are ordered by ``order``, reduced to the
-    first line per key, and compared with the keys the group has already
+    Every Arrow batch of every input partition is first reduced to its
+    earliest line per key (a stateless, vectorized map-side step), so a key
+    with a large share of the lines reaches the stateful step as at most one
+    line per batch. Keys are then hashed into ``buckets`` state groups; for
+    each group touched by a micro-batch the remaining lines are reduced to the
+    first line per key and compared with the keys the group has already
     emitted (kept in the state store), so a key is emitted exactly once across
     micro-batches and restarts. Bucketing keeps the number of Python calls per
     micro-batch at most ``buckets`` however many keys arrive; choose about one
@@ -110,7 +113,13 @@ def first_line_per_key(
     small. Lines equal in key and ``order`` must be identical.
     """
     schema = stream.schema
-    keyed = stream.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+
+    def earliest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
+
+    reduced = stream.mapInPandas(earliest_in_batch, schema)
+    keyed = reduced.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
     def keep_first(
         _bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState
