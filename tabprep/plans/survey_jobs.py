@@ -32,7 +32,7 @@ from tabprep.operators.profile import (
     missing_samples,
     preview,
     quality_audit,
-    retention_report,
+    retention_from_counts,
     schema_report,
     table_shape,
     validate_complete,
@@ -221,13 +221,24 @@ def survey_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept by successive stages: raw, distinct, critical answers present, language known."""
+    """Rows kept by successive stages: raw, distinct, critical answers present, language known.
+
+    All four counts come from one aggregation: lines are grouped into distinct
+    lines with their number of copies, and each stage is a condition counted
+    over those groups.
+    """
     raw = survey(spark, data_dir)
-    distinct = raw.dropDuplicates()
-    critical = drop_missing(distinct, CRITICAL)
-    known = drop_value(critical, LANGUAGE, "Unknown")
-    return retention_report(
-        [("raw", raw), ("distinct", distinct), ("critical", critical), ("language_known", known)]
+    copies = raw.groupBy(*[col_ref(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    critical = ~is_missing("Country") & ~is_missing("DevType") & ~is_missing("Employment")
+    known = critical & (col_ref(LANGUAGE) != F.lit("Unknown"))
+    counts = copies.agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).alias("raw"),
+        F.count(F.lit(1)).alias("distinct"),
+        F.count_if(critical).alias("critical"),
+        F.count_if(known).alias("language_known"),
+    )
+    return retention_from_counts(
+        counts, [(s, s) for s in ("raw", "distinct", "critical", "language_known")]
     )
 
 
