@@ -64,25 +64,29 @@ def describe_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         for c in (columns if columns is not None else df.columns)
         if isinstance(fields[c], (NumericType, StringType))
     ]
-    aggs: list[Column] = []
-    for i, c in enumerate(names):
-        col = col_ref(c)
-        if isinstance(fields[c], NumericType):
-            num = finite_double(col.cast("double"))
-        else:
-            num = finite_number(col)
-        aggs += [
-            F.count(col).alias(f"n{i}"),
-            F.avg(num).alias(f"m{i}"),
-            F.stddev_samp(num).alias(f"s{i}"),
-            F.min(col).cast("string").alias(f"lo{i}"),
-            F.max(col).cast("string").alias(f"hi{i}"),
-        ]
     if not names:
         return df.sparkSession.createDataFrame(
             [], "column_name string, count bigint, mean double, stddev double, min string, max string"
         )
-    wide = df.agg(*aggs)
+    # Parse every cell once in a projection; the aggregate then only reads
+    # the parsed values instead of re-running the number grammar per function.
+    projected = []
+    for i, c in enumerate(names):
+        col = col_ref(c)
+        num = finite_double(col.cast("double")) if isinstance(fields[c], NumericType) else finite_number(col)
+        projected += [col.alias(f"v{i}"), num.alias(f"x{i}")]
+    values = df.select(*projected)
+    aggs: list[Column] = []
+    for i in range(len(names)):
+        v, x = F.col(f"v{i}"), F.col(f"x{i}")
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(x).alias(f"m{i}"),
+            F.stddev_samp(x).alias(f"s{i}"),
+            F.min(v).cast("string").alias(f"lo{i}"),
+            F.max(v).cast("string").alias(f"hi{i}"),
+        ]
+    wide = values.agg(*aggs)
     return rows_from_structs(
         wide,
         [

@@ -98,12 +98,13 @@ def group_mode_ties(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     return tied.select(*key_cols, "top_count", "tied_values", F.col("tied_values")[0].alias("chosen"))
 
 
-def numeric_summary(df: DataFrame, values: Column) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of a numeric expression.
+def numeric_summary(df: DataFrame, values: str | Column) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of a numeric column or expression.
 
     NULLs are ignored; the deviation is NULL below two values.
     """
-    return df.select(values.alias("__x")).agg(
+    x = col_ref(values).cast("double") if isinstance(values, str) else values
+    return df.select(x.alias("__x")).agg(
         F.count("__x").alias("n"),
         F.avg("__x").alias("mean"),
         F.stddev_samp("__x").alias("stddev"),

@@ -162,3 +162,8 @@ class SurveyCleaning:
             "min_after",
             "max_after",
         )
+
+
+def clean_survey(export: DataFrame, config: CleanConfig | None = None) -> DataFrame:
+    """Run all seven cleaning steps over a survey export and return the cleaned rows."""
+    return SurveyCleaning(export, config).cleaned
