@@ -18,13 +18,13 @@ from tabprep.operators.timeline import daily_counts, late_arrivals
 from tabprep.sources.storage import checkpoint_table
 from tabprep.sources.tables import read_table
 
-SURVEY = "survey_responses"
+RESPONSES = "survey_responses"
 QUESTIONS = "survey_questions"
 BATCHES = "response_batches"
 
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SURVEY)
+    return read_table(spark, data_dir, RESPONSES)
 
 
 def question_columns(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> dict[str, str | None]:

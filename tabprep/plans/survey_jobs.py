@@ -50,7 +50,7 @@ from tabprep.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SURVEY = "survey_responses"
+RESPONSES = "survey_responses"
 SALARY = "ConvertedSalary"
 LANGUAGE = "LanguageWorkedWith"
 CRITICAL = CleanConfig().critical
@@ -59,7 +59,7 @@ MODE_COLUMNS = ("JobSatisfaction", "Age", "Employment", "Country")
 
 def survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw survey export."""
-    return read_table(spark, data_dir, SURVEY)
+    return read_table(spark, data_dir, RESPONSES)
 
 
 # --- imputation -------------------------------------------------------------

@@ -30,7 +30,7 @@ from tabprep.streaming.responses import (
     salary_sliding_mean,
 )
 
-SURVEY = "survey_responses"
+RESPONSES = "survey_responses"
 
 
 def ingest_into(
@@ -59,7 +59,7 @@ def ingest_into(
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export as a stream; return the responses table of on-time lines."""
-    responses, _ = ingest_into(spark, table_glob(data_dir, SURVEY), new_output_path(spark, "ingest"))
+    responses, _ = ingest_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "ingest"))
     return spark.read.schema(SURVEY_SCHEMA).parquet(responses)
 
 
@@ -86,7 +86,7 @@ def country_hourly_counts_into(
 
 def stream_country_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time lines per country and hour of submission, from the export read as a stream."""
-    return country_hourly_counts_into(spark, table_glob(data_dir, SURVEY), new_output_path(spark, "hourly"))
+    return country_hourly_counts_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "hourly"))
 
 
 def salary_sliding_mean_into(
@@ -99,7 +99,7 @@ def salary_sliding_mean_into(
 
 def stream_salary_sliding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean valid salary in six-hour windows sliding hourly, from the export read as a stream."""
-    return salary_sliding_mean_into(spark, table_glob(data_dir, SURVEY), new_output_path(spark, "sliding"))
+    return salary_sliding_mean_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "sliding"))
 
 
 def missing_profile_into(
@@ -118,7 +118,7 @@ def missing_profile_into(
 
 def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running broad missing counts of the working columns, from the export read as a stream."""
-    return missing_profile_into(spark, table_glob(data_dir, SURVEY), new_output_path(spark, "missing"))
+    return missing_profile_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "missing"))
 
 
 def dedup_into(
@@ -137,5 +137,5 @@ def dedup_into(
 
 def stream_dedup_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """First line received of every respondent, from the export read as a stream."""
-    path = dedup_into(spark, table_glob(data_dir, SURVEY), new_output_path(spark, "dedup"))
+    path = dedup_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "dedup"))
     return spark.read.schema(SURVEY_SCHEMA).parquet(path)
