@@ -84,8 +84,10 @@ def upsert_by_key(
     """
     value_cols = [c for c in base.columns if c != key]
     rest = [c for c in value_cols if c not in tie_columns]
+    # Latest time first; an update without a time sorts after every timed one.
+    newest_first = F.coalesce(-F.unix_micros(col_ref(time_column)), F.lit(2**63 - 1))
     order = F.struct(
-        (-F.unix_micros(col_ref(time_column))).alias("__t"),
+        newest_first.alias("__t"),
         *[col_ref(c).alias(f"__k{i}") for i, c in enumerate(list(tie_columns) + rest)],
     )
     row = F.struct(*[col_ref(c).alias(c) for c in value_cols])

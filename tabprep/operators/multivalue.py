@@ -128,7 +128,3 @@ def answer_transitions(
         (F.col("respondents") / F.col("__source_respondents")).alias("share"),
     )
 
-
-def explode_distinct_answers(df: DataFrame, column: str, alias: str, delimiter: str = ";") -> DataFrame:
-    """Each row once per distinct answer of ``column``, with the answer as ``alias``."""
-    return df.withColumn(alias, F.explode(F.array_distinct(split_answers(column, delimiter))))

@@ -202,3 +202,22 @@ def major_role_association(spark: SparkSession, data_dir: str) -> DataFrame:
         "cramers_v",
     )
 
+
+
+def cleaned_retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw country value: lines before cleaning, lines the cleaning keeps, and the share kept.
+
+    Shows where the cleaning discards most answers. Countries compare by exact
+    text; NULL is a group of its own (and always loses its lines).
+    """
+    run = survey_cleaning(spark, data_dir)
+    raw = run.raw.groupBy("Country").agg(F.count(F.lit(1)).alias("raw_lines"))
+    kept = run.cleaned.groupBy("Country").agg(F.count(F.lit(1)).alias("kept_lines"))
+    joined = raw.join(kept, raw["Country"].eqNullSafe(kept["Country"]), "left").drop(kept["Country"])
+    kept_lines = F.coalesce(F.col("kept_lines"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "Country",
+        "raw_lines",
+        kept_lines.alias("kept_lines"),
+        (F.lit(100.0) * kept_lines / F.col("raw_lines")).alias("pct_kept"),
+    )
