@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
-from tabprep.operators.stats import column_mode, group_mode
+from tabprep.operators.stats import group_mode, value_counts
 
 
 def impute_mean(df: DataFrame, column: str) -> DataFrame:
@@ -50,8 +50,11 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if not columns:
         return df
-    modes = column_mode(df, columns)
-    lookup = modes.agg(
+    # Columns without any non-missing value have no entry and look up NULL.
+    winners = value_counts(df, columns).groupBy("column_name").agg(
+        F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("value"))).alias("mode")
+    )
+    lookup = winners.agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "mode")))
     ).scalar()
     types = {f.name: f.dataType for f in df.schema.fields}

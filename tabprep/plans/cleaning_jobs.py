@@ -23,7 +23,7 @@ from tabprep.operators.profile import missing_profile
 from tabprep.operators.stats import group_mode, group_mode_ties, top_values
 from tabprep.plans.cleaning import CleanConfig, SurveyCleaning
 from tabprep.sources.csv import read_csv, write_csv
-from tabprep.sources.storage import new_output_path
+from tabprep.sources.storage import checkpoint_table, new_output_path
 from tabprep.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,14 @@ def clean_survey_export(spark: SparkSession, csv_path: str, output_path: str) ->
     columns (failing on any absent one except the id), logs the advisory
     completeness check before outlier removal and the retention of every
     removing stage, writes the cleaned rows to ``output_path`` and returns them.
+
+    The working columns are landed once as Parquet under the shared folder:
+    every later fit, join branch and count then scans that columnar copy
+    instead of parsing the text export again.
     """
-    run = SurveyCleaning(read_csv(spark, csv_path))
+    checked = SurveyCleaning(read_csv(spark, csv_path))
+    landed = checkpoint_table(checked.raw, "survey-export-working")
+    run = SurveyCleaning(landed, checked.config)
     for row in run.validation().collect():
         log.info("still missing after fills: %s=%d", row["column_name"], row["remaining"])
     for row in run.retention().collect():
