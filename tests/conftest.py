@@ -22,6 +22,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("tabprep-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
