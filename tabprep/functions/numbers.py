@@ -22,12 +22,20 @@ NUMBER_PATTERN = "^" + _WS + "([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0
 _INF = float("inf")
 
 
+# Code points a plain decimal number can start with: white space, sign, dot, digits.
+_NUMBER_STARTS = (9, 10, 12, 13, 32, 43, 45, 46)
+
+
 def parse_number(c: str | Column) -> Column:
     """The value as a double when its text is a plain decimal number, else NULL.
 
-    Overflowing values come back as +/- infinity.
+    Overflowing values come back as +/- infinity. The first character is
+    checked before the pattern runs, so text answers cost one comparison.
     """
-    core = F.regexp_extract(as_text(c), NUMBER_PATTERN, 1)
+    text = as_text(c)
+    first = F.ascii(text)
+    plausible = ((first >= F.lit(48)) & (first <= F.lit(57))) | first.isin(*_NUMBER_STARTS)
+    core = F.when(plausible, F.regexp_extract(text, NUMBER_PATTERN, 1))
     return F.when(core != F.lit(""), core.try_cast("double"))
 
 
