@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.numbers import positive_number
 from tabprep.operators.approx import approx_distinct_by_group, approx_quantiles, top_answers
-from tabprep.operators.batches import quarantine_lines, typed_lines, upsert_by_key
+from tabprep.operators.batches import quarantine_lines, rejection_reason, typed_lines, upsert_by_key
 from tabprep.operators.dedup import conflicting_versions, latest_per_key
 from tabprep.operators.encoding import categorical_index
 from tabprep.operators.multivalue import answer_counts, answer_transitions, explode_answers
@@ -207,3 +207,23 @@ def batch_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         tie_columns=("source_file",),
     )
     return merged.select("Respondent", *answers, "submitted_at", "origin")
+
+
+def batch_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered batch file: lines, unusable lines by reason, and the share usable.
+
+    Uses the same validation as the quarantine, so a broken delivery (a file
+    of blank lines, stray headers or unreadable times) shows up before its
+    lines are merged.
+    """
+    batches = _batches(spark, data_dir)
+    reason = rejection_reason(batches, "Respondent", "submitted_at", "source_file")
+    lines = F.count(F.lit(1))
+    return batches.groupBy("source_file").agg(
+        lines.alias("lines"),
+        F.count_if(reason == F.lit("blank")).alias("blank"),
+        F.count_if(reason == F.lit("header")).alias("header"),
+        F.count_if(reason == F.lit("bad_respondent")).alias("bad_respondent"),
+        F.count_if(reason == F.lit("bad_timestamp")).alias("bad_timestamp"),
+        (F.count_if(reason.isNull()) / lines).alias("usable_share"),
+    )
