@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.sources.storage import checkpoint_table
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
-    """Point the far end of each edge (a, b) at the least neighbour of ``a``, or ``a`` itself."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return edges.join(least, "a").withColumn("least", F.least("a", "least"))
+    """Add to each edge (a, b) the least neighbour of ``a``, or ``a`` itself."""
+    return edges.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so that a lost executor costs one round at most. An edge from a node to itself
     counts for nothing, so a node with no other edge is not in the result.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges, before = checkpoint_table(edges, "component-edges"), None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") / 2**20)).first()
@@ -34,6 +33,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a"))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = _to_least(large.distinct())
+        small = _to_least(large)
         stars = small.select("a", F.col("least").alias("b")).union(small.select("b", "least").where("b != least"))
         edges = checkpoint_table(stars.distinct(), "component-edges")

@@ -26,12 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.llm.postings import PACKED, pack, runs, text_blocks, unpack
-from tabprep.llm.text_hashes import mix, range_hashes, shingle_hashes, word_bounds
+from tabprep.llm.text_hashes import range_hashes, shingle_hashes, word_bounds
 from tabprep.sources.storage import checkpoint_table
 
 WORDS = 5
@@ -48,16 +48,18 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     """The ordered distinct shingles of each text."""
     starts, ends, first = word_bounds(data, offsets)
     hashes = range_hashes(data, starts, ends)
-    return [
-        np.unique(shingle_hashes(hashes[a:b], min(words, b - a))) if b > a else hashes[:0]
-        for a, b in zip(first[:-1], first[1:], strict=True)
-    ]
+    runs_of_words = shingle_hashes(hashes, words)
+    sets = []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        own = runs_of_words[a : b - words + 1] if b - a >= words else shingle_hashes(hashes[a:b], max(1, b - a))
+        own = np.sort(own)
+        sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
+    return sets
 
 
 def set_key(shingles: np.ndarray) -> int:
-    """A hash of the whole set."""
-    place = np.arange(1, len(shingles) + 1, dtype=np.uint64)
-    return int(mix(np.array([mix(shingles + place).sum()], dtype=np.uint64)).view(np.int64)[0])
+    """A hash of the whole set; its members are hashes already, so their sum tells sets apart."""
+    return int(shingles.sum(dtype=np.uint64).view(np.int64)) ^ len(shingles)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -224,13 +226,10 @@ def near_duplicates(
     # Of n shingles, any n - least + 1 hold one that is shared; those found nowhere else come first and need no row.
     least = F.ceil(F.col("n") * percent / 100)
     needed = F.col("n") - least + 1 - (F.col("n") - F.col("several"))
-    rare = checkpoint_table(
-        rare.join(open_.select("key", "n"), "key").where(F.col("nth") < needed).select("shingle", "key"), "rare-shingles"
-    )
-    hubs = rare.groupBy("shingle").agg(F.min("key").alias("hub"), F.count("key").alias("keys")).where("keys > 1")
-    hubs = checkpoint_table(hubs.select("shingle", "hub"), "shingle-hubs")
-    groups = connected_components(rare.join(hubs, "shingle").select(F.col("key").alias("a"), F.col("hub").alias("b")))
-    groups = checkpoint_table(groups.select(F.col("node").alias("key"), F.col("root").alias("group")), "shingle-groups")
+    rare = rare.join(open_.select("key", "n"), "key").where(F.col("nth") < needed).select("shingle", "key")
+    hub = F.min("key").over(Window.partitionBy("shingle"))
+    groups = connected_components(rare.select(F.col("key").alias("a"), hub.alias("b")))
+    groups = groups.select(F.col("node").alias("key"), F.col("root").alias("group"))
 
     # A large group is dealt into tiles, and each pair of tiles is compared on its own.
     tiles = groups.groupBy("group").agg(F.ceil(F.count("key") / TILE).cast("int").alias("tiles"))
@@ -241,14 +240,12 @@ def near_duplicates(
     met = sets.join(pairs, "key").repartition("group", "i", "j").select("key", "shingles")
     links = connected_components(met.mapInArrow(lambda b: _links(b, percent), "a long, b long"))
 
-    # Only sets held by several documents, or linked with another, need a name.
-    named = classes.join(links.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = named.where("docs > 1 OR root != key").select("key", "root", "doc_id").union(
-        classes.join(links.where("node = root").select(F.col("root").alias("key")), "key").select("key", "key", "doc_id")
-    )
-    named = checkpoint_table(named.distinct(), "linked-classes")
-    least_id = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = checkpoint_table(named.join(least_id, "root").select("key", "component_id"), "component-names")
+    # Only sets held by several documents, or linked with one of a smaller id, need a name.
+    named = classes.join(links.withColumnRenamed("node", "key"), "key", "left")
+    together = Window.partitionBy(F.coalesce("root", "key"))
+    named = named.withColumn("component_id", F.min("doc_id").over(together))
+    named = named.where("docs > 1 OR component_id != doc_id").select("key", "component_id")
+    named = checkpoint_table(named, "component-names")
     return sizes.join(named, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
