@@ -30,7 +30,7 @@ def contingency_table(cells: DataFrame, row_alias: str, col_alias: str) -> DataF
     joined = joined.join(col_totals, joined[col_alias].eqNullSafe(col_totals[col_alias])).drop(
         col_totals[col_alias]
     )
-    expected = F.col("__row_total") * F.col("__col_total") / total
+    expected = F.col("__row_total").cast("double") * F.col("__col_total") / total
     return joined.select(
         row_alias,
         col_alias,

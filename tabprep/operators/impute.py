@@ -17,6 +17,7 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
 from tabprep.operators.stats import group_mode, value_counts
+from tabprep.sources.storage import checkpoint_table
 
 
 def impute_mean(df: DataFrame, column: str) -> DataFrame:
@@ -73,12 +74,14 @@ def attach_lookup(
 
     ``lookup`` must be unique on ``keys``. Keys compare with plain equality,
     so a NULL key never matches. Input columns keep their order and the
-    lookup's value columns follow. Spark picks the join strategy at run time:
-    a broadcast when the lookup turns out small, otherwise a shuffle join that
-    adaptive execution splits when one key holds many rows.
+    lookup's value columns follow. The lookup is written first: joined straight from its
+    aggregation, a key with very many rows would stay in one task, while
+    adaptive execution can split a join of plain tables. It broadcasts the
+    lookup if that turns out small.
     """
     vals = list(values) if values is not None else [c for c in lookup.columns if c not in keys]
-    joined = df.join(lookup.select(*[col_ref(k) for k in keys], *[col_ref(v) for v in vals]), list(keys), "left")
+    written = checkpoint_table(lookup.select(*[col_ref(k) for k in keys], *[col_ref(v) for v in vals]), "lookup")
+    joined = df.join(written, list(keys), "left")
     return joined.select(*[col_ref(c) for c in df.columns], *[col_ref(v) for v in vals])
 
 

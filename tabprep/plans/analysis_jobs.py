@@ -159,9 +159,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- repeated respondents and late batches --------------------------------------
 
 
-def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per respondent, the most recently received (not written)."""
-    return latest_per_key(_survey(spark, data_dir), "Respondent", "received_at")
+def latest_responses(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One line per respondent, the most recently received (not written); with the given columns, or all."""
+    lines = _survey(spark, data_dir)
+    if columns is not None:
+        lines = lines.select("Respondent", *columns, "received_at")
+    return latest_per_key(lines, "Respondent", "received_at")
 
 
 def latest_response_per_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +192,8 @@ def batch_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid batch lines into the deduplicated export, newer submissions winning.
 
-    Invalid batch lines are written to a quarantine table first.
+    Invalid batch lines are written to a quarantine table first. The merged table
+    is written too, and returned from there.
     """
     batches = _batches(spark, data_dir)
     checkpoint_table(
@@ -197,7 +201,7 @@ def batch_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     updates = typed_lines(batches, "Respondent", "submitted_at", "source_file")
     answers = [c for c in batches.columns if c not in ("source_file", "Respondent", "submitted_at")]
-    base = latest_responses(spark, data_dir).select("Respondent", *answers, "submitted_at")
+    base = latest_responses(spark, data_dir, [*answers, "submitted_at"]).drop("received_at")
     updates = updates.select("Respondent", *answers, "submitted_at", "source_file")
     merged = upsert_by_key(
         base.withColumn("source_file", F.lit(None).cast("string")),
@@ -206,7 +210,7 @@ def batch_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         "submitted_at",
         tie_columns=("source_file",),
     )
-    return merged.select("Respondent", *answers, "submitted_at", "origin")
+    return checkpoint_table(merged.select("Respondent", *answers, "submitted_at", "origin"), "merged-responses")
 
 
 def batch_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:

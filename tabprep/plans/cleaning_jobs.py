@@ -7,9 +7,7 @@ steps of :mod:`tabprep.plans.cleaning`; the reports look at its stages.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.missing import is_missing
@@ -26,7 +24,6 @@ from tabprep.sources.csv import read_csv, write_csv
 from tabprep.sources.storage import checkpoint_table, new_output_path
 from tabprep.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 
 def survey_cleaning(spark: SparkSession, data_dir: str) -> SurveyCleaning:
@@ -39,11 +36,13 @@ def cleaned_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_cleaning(spark, data_dir).cleaned
 
 
-def clean_survey_export(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+def clean_survey_export(
+    spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = False
+) -> DataFrame:
     """Clean a raw survey CSV export and save the result as a CSV folder.
 
     Reads the export with a header and inferred types, keeps the working
-    columns (failing on any absent one except the id), logs the advisory
+    columns (failing on any absent one except the id), prints the advisory
     completeness check before outlier removal and the retention of every
     removing stage, writes the cleaned rows to ``output_path`` and returns them.
 
@@ -51,16 +50,14 @@ def clean_survey_export(spark: SparkSession, csv_path: str, output_path: str) ->
     every later fit, join branch and count then scans that columnar copy
     instead of parsing the text export again.
     """
-    checked = SurveyCleaning(read_csv(spark, csv_path))
+    checked = SurveyCleaning(read_csv(spark, csv_path, multi_line=multi_line))
     landed = checkpoint_table(checked.raw, "survey-export-working")
     run = SurveyCleaning(landed, checked.config)
     for row in run.validation().collect():
-        log.info("still missing after fills: %s=%d", row["column_name"], row["remaining"])
+        print(f"still missing after fills: {row['column_name']}={row['remaining']}")
     for row in run.retention().collect():
-        log.info(
-            "stage %s: %d rows left, %d removed, %s%% kept",
-            row["stage"], row["rows_left"], row["rows_removed"], row["pct_kept"],
-        )
+        left, removed, kept = row["rows_left"], row["rows_removed"], row["pct_kept"]
+        print(f"stage {row['stage']}: {left} rows left, {removed} removed, {kept}% kept")
     cleaned = run.cleaned
     if "Respondent" in cleaned.columns:
         cleaned = cleaned.withColumn("Respondent", F.col("Respondent").cast("bigint"))
@@ -68,6 +65,26 @@ def clean_survey_export(spark: SparkSession, csv_path: str, output_path: str) ->
     return cleaned
 
 
+def cleaned_country_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact salary quartiles per country on the cleaned survey; each is a salary that occurs.
+
+    Equal salaries of a country are counted together first, since imputed ones are
+    very common, so the running counts go over distinct salaries.
+    """
+    salary = F.col("ConvertedSalary").cast("double").alias("salary")
+    counts = cleaned_survey(spark, data_dir).groupBy("Country", salary).agg(F.count(F.lit(1)).alias("rows"))
+    country = Window.partitionBy("Country")
+    upto = F.sum("rows").over(country.orderBy("salary"))
+    running = counts.withColumn("upto", upto).withColumn("n", F.sum("rows").over(country))
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(F.col("upto") * 4 >= F.col("n") * quarters, F.col("salary")))
+
+    return running.groupBy("Country").agg(
+        F.max("n").alias("n"), quartile(1).alias("p25"), quartile(2).alias("p50"), quartile(3).alias("p75")
+    )
+
+
 def survey_clean_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and removed by each removing stage of the cleaning."""
     return survey_cleaning(spark, data_dir).retention()
@@ -130,7 +147,8 @@ def cleaned_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned rows as a CSV folder, read it back with inferred types."""
     path = new_output_path(spark, "cleaned-export")
     write_csv(cleaned_survey(spark, data_dir), path)
-    reloaded = read_csv(spark, path)
+    # Answers may hold line breaks.
+    reloaded = read_csv(spark, path, multi_line=True)
     return reloaded.withColumns(
         {"Respondent": F.col("Respondent").cast("bigint"), "ConvertedSalary": F.col("ConvertedSalary").cast("double")}
     )

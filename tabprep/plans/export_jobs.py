@@ -3,7 +3,6 @@ consolidating delivered part files, and CSV round trips of survey tables."""
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from tabprep.sources.csv import read_csv, read_csv_parts, write_csv
 from tabprep.sources.storage import new_output_path
 from tabprep.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 
 def read_survey_export(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -33,13 +31,12 @@ def read_survey_export(spark: SparkSession, csv_path: str) -> DataFrame:
 def load_and_describe(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load a raw export, report its size, first five rows and schema, and describe it.
 
-    The row count goes to the log; the preview (full cell values) and the
-    schema go to standard output. The returned table describes every numeric
+    The row count, the preview (full cell values) and the schema are printed. The returned table describes every numeric
     and text column.
     """
     df = read_csv(spark, csv_path)
     shape = table_shape(df).first()
-    log.info("export has %d rows and %d columns", shape["rows"], shape["columns"])
+    print(f"export has {shape['rows']} rows and {shape['columns']} columns")
     preview(df, 5).show(5, truncate=False)
     df.printSchema()
     return describe_table(df)

@@ -6,7 +6,6 @@ Every job reads whole tables from ``data_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +45,9 @@ from tabprep.operators.stats import (
     top_values,
 )
 from tabprep.plans.cleaning import ANSWER_COLUMNS, PEER_KEYS, WORKING_COLUMNS, CleanConfig
+from tabprep.sources.storage import checkpoint_table
 from tabprep.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 RESPONSES = "survey_responses"
 SALARY = "ConvertedSalary"
@@ -197,16 +196,16 @@ def survey_missing_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing counts, rates and samples of the working columns.
 
-    Also logs the repeated respondent ids (how many, and up to five of them)
+    Also prints the repeated respondent ids (how many, and up to five of them)
     and the number of surplus identical lines, as the audit's side reports.
     """
     df = select_existing(survey(spark, data_dir), WORKING_COLUMNS)
     if "Respondent" in df.columns:
-        repeated = duplicate_keys(df, ["Respondent"], "count")
-        log.info("repeated respondent ids: %d", repeated.count())
+        repeated = checkpoint_table(duplicate_keys(df, ["Respondent"], "count"), "repeated-respondents")
+        print(f"repeated respondent ids: {repeated.count()}")
         for row in repeated.orderBy(F.col("count").desc(), "Respondent").take(5):
-            log.info("  respondent %s on %d lines", row["Respondent"], row["count"])
-    log.info("surplus identical lines: %d", duplicate_rows(df).first()["surplus"])
+            print(f"  respondent {row['Respondent']} on {row['count']} lines")
+    print(f"surplus identical lines: {duplicate_rows(df).first()['surplus']}")
     return quality_audit(df)
 
 

@@ -26,6 +26,7 @@ from tabprep.streaming.responses import (
     country_hourly_counts,
     first_line_per_key,
     profile_rows,
+    quarantine_counts,
     running_missing_profile,
     salary_sliding_mean,
 )
@@ -102,6 +103,19 @@ def stream_salary_sliding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_sliding_mean_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "sliding"))
 
 
+def quarantine_counts_into(
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the daily count of quarantined lines over ``source``; return the current counts."""
+    agg = quarantine_counts(response_stream(spark, source, max_files_per_trigger))
+    return _aggregate_into(spark, agg, root, ["day"])
+
+
+def stream_late_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and unstamped lines per UTC day of receipt, from the export read as a stream."""
+    return quarantine_counts_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "quarantined"))
+
+
 def missing_profile_into(
     spark: SparkSession,
     source: str,

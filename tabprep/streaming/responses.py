@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabprep.functions.missing import is_missing_broad
 from tabprep.functions.numbers import positive_number
+from tabprep.functions.time import utc_date
 from tabprep.streaming.core import LATE_AFTER_HOURS, is_late
 
 WATERMARK = f"{LATE_AFTER_HOURS} hours"
@@ -66,6 +67,16 @@ def salary_sliding_mean(stream: DataFrame, salary: str = "ConvertedSalary") -> D
     )
 
 
+def quarantine_counts(stream: DataFrame) -> DataFrame:
+    """Running number of late and of unstamped lines per UTC day of receipt."""
+    unstamped = F.col("submitted_at").isNull()
+    return (
+        stream.filter(is_late())
+        .groupBy(utc_date("received_at").alias("day"))
+        .agg(F.count_if(~unstamped).alias("late_lines"), F.count_if(unstamped).alias("unstamped_lines"))
+    )
+
+
 def running_missing_profile(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Running line count and broad missing count per column, as one wide row."""
     return stream.agg(
