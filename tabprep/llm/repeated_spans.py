@@ -229,11 +229,8 @@ class _Shard:
         same = group[1:] == group[:-1]
         self.again[self.order[1:][same]] = self.again[self.order[:-1][same]] = True
 
-    def _string(self, place: int) -> bytes:
-        return self.text[place : place + self.least].tobytes()
-
     def merge(self, other: _Shard) -> None:
-        """Mark the windows that are in both shards, by binary search of these among the other's."""
+        """Mark the windows of this shard that are in the other too, by binary search among those."""
         mine, low = self.order, np.zeros(len(self.order), dtype=np.int64)
         high = np.full(len(mine), len(other.order))
         while (open_ := np.flatnonzero(low < high)).size:
@@ -243,8 +240,6 @@ class _Shard:
         inside = np.flatnonzero(low < len(other.order))
         equal = ~self._differs(other, other.order[low[inside]], mine[inside])[0]
         self.again[mine[inside[equal]]] = True
-        # Equal windows of the other shard stand together from there on; one mark spreads to all by group.
-        other.again[other.order[low[inside[equal]]]] = True
 
     def _differs(self, other: _Shard, theirs: np.ndarray, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether the windows differ, and whether the other shard's is less."""
