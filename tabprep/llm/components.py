@@ -23,9 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     counts for nothing, so a node with no other edge is not in the result.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.distinct()
     edges, before = checkpoint_table(edges, "component-edges"), None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") / 2**20)).first()
+        # Edges are distinct. Unlike a sum of floats, this doesn't depend on the order of the rows.
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select("b", "b").distinct()

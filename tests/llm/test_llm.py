@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.llm import (
+    components,
     exact_topk,
     mixing,
     packing,
@@ -25,7 +26,7 @@ from tabprep.llm import (
 )
 from tabprep.llm.components import connected_components
 from tabprep.llm.jobs import tokenizer_path
-from tabprep.sources.storage import new_output_path
+from tabprep.sources.storage import checkpoint_table, new_output_path
 
 # Clashing names: columns that the operators also make themselves.
 DOCS = "doc_id long, text string, source string, key long, size string, score double"
@@ -218,6 +219,21 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
 
 
+def test_components_stop_once_nothing_changes(spark, monkeypatch):
+    written = []
+
+    def count_writes(df, name):
+        written.append(name)
+        return checkpoint_table(df, name)
+
+    monkeypatch.setattr(components, "checkpoint_table", count_writes)
+    # Stars already: one round finds that nothing changes, whatever order the edges are read in.
+    edges = spark.range(1, 60_000).repartition(40).selectExpr("id AS a", "id % 100 * 1000000 - 100000000 AS b")
+    found = connected_components(edges)
+    assert found.count() == 59_999 + 100
+    assert len(written) == 2
+
+
 def test_pieces_hold_the_tokenizers_ids_without_gaps(docs):
     from tokenizers import Tokenizer
 
