@@ -137,19 +137,17 @@ def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_into(
     spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
-) -> str:
-    """Append the first line of every respondent under ``root/first_lines``; return its path."""
+) -> DataFrame:
+    """Append the first line of every respondent under ``root/first_lines``; return all of them."""
     first = first_line_per_key(response_stream(spark, source, max_files_per_trigger))
     run_until_caught_up(
-        first.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/first_lines")
+        first.writeStream.outputMode("update")
+        .foreachBatch(batch_sink(f"{root}/first_lines"))
         .option("checkpointLocation", f"{root}/_checkpoints/first_lines")
     )
-    return f"{root}/first_lines"
+    return spark.read.parquet(f"{root}/first_lines").select(*SURVEY_SCHEMA.names)
 
 
 def stream_dedup_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """First line received of every respondent, from the export read as a stream."""
-    path = dedup_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "dedup"))
-    return spark.read.schema(SURVEY_SCHEMA).parquet(path)
+    return dedup_into(spark, table_glob(data_dir, RESPONSES), new_output_path(spark, "dedup"))

@@ -14,13 +14,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing_broad
 from tabprep.functions.numbers import positive_number
 from tabprep.functions.time import utc_date
@@ -103,53 +102,22 @@ def profile_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def first_line_per_key(
-    stream: DataFrame,
-    key: str = "Respondent",
-    order: str = "received_at",
-    buckets: int = 1024,
-) -> DataFrame:
-    """The first line received per key, emitted once; later lines of the key are dropped.
-
-    Every Arrow batch of every input partition is first reduced to its
-    earliest line per key (a stateless, vectorized map-side step), so a key
-    with a large share of the lines reaches the stateful step as at most one
-    line per batch. Keys are then hashed into ``buckets`` state groups; for
-    each group touched by a micro-batch the remaining lines are reduced to the
-    first line per key and compared with the keys the group has already
-    emitted (kept in the state store), so a key is emitted exactly once across
-    micro-batches and restarts. Bucketing keeps the number of Python calls per
-    micro-batch at most ``buckets`` however many keys arrive; choose about one
-    bucket per ten thousand expected keys so that each group's state stays
-    small. Lines equal in key and ``order`` must be identical.
+def first_line_per_key(stream: DataFrame, key: str = "Respondent", order: str = "received_at") -> DataFrame:
+    """The first line received per key, for update mode: each key once, in the micro-batch it first occurs in.
+
+    State is one row per key, and a micro-batch touches only those of its own
+    keys. Lines are reduced to one per key before the shuffle. The state also
+    holds the time of the first and last micro-batch with lines of the key: a
+    key is new while both are the current one. Lines equal in key and
+    ``order`` must be identical.
     """
-    schema = stream.schema
-
-    def earliest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pdf.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
-
-    reduced = stream.mapInPandas(earliest_in_batch, schema)
-    keyed = reduced.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-
-    def keep_first(
-        _bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        seen = set(state.get[0]) if state.exists else set()
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        lines = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = lines.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
-        new = first[~first[key].isin(seen)]
-        if len(new):
-            state.update((sorted(seen.union(int(k) for k in new[key])),))
-            yield new.drop(columns="__bucket")
-
-    return keyed.groupBy("__bucket").applyInPandasWithState(
-        keep_first,
-        outputStructType=schema,
-        stateStructType="emitted array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    # Within a stream, the current time is that of the micro-batch, also when it is run again.
+    now = F.current_timestamp()
+    line = F.struct(*[col_ref(c).alias(c) for c in stream.columns if c != key])
+    per_key = stream.withColumn("__batch_time", now).groupBy(col_ref(key).alias(key)).agg(
+        F.min_by(line, col_ref(order)).alias("__line"),
+        F.min("__batch_time").alias("__first_batch"),
+        F.max("__batch_time").alias("__last_batch"),
     )
+    new = per_key.filter((F.col("__first_batch") == now) & (F.col("__last_batch") == now))
+    return new.select(*[col_ref(key) if c == key else F.col("__line").getField(c).alias(c) for c in stream.columns])

@@ -85,8 +85,15 @@ def test_missing_profile_resumes(spark, sf0001, growing):
     assert_matches_sql(result, (SQL / "stream_missing_profile.sql").read_text(), sf0001)
 
 
-def test_dedup_resumes_without_repeating_a_respondent(spark, sf0001, growing):
-    path = growing(lambda src, root: T.dedup_into(spark, src, root, max_files_per_trigger=1))
-    first = spark.read.schema(SURVEY_SCHEMA).parquet(path)
-    assert first.count() == first.select("Respondent").distinct().count()
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_dedup_resumes_without_repeating_a_respondent(spark, sf0001, growing, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        first = growing(lambda src, root: T.dedup_into(spark, src, root, max_files_per_trigger=1))
+        assert first.count() == first.select("Respondent").distinct().count()
+        lines = spark.read.schema(SURVEY_SCHEMA).parquet(os.path.join(sf0001, "survey_responses.parquet"))
+        assert first.exceptAll(lines).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     assert_matches_sql(first, (SQL / "stream_dedup_respondents.sql").read_text(), sf0001)
