@@ -18,6 +18,7 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing
 from tabprep.functions.text import split_answers
 from tabprep.operators._shape import long_text, rows_from_structs
+from tabprep.sources.storage import checkpoint_table
 
 
 def _pieces(long: DataFrame, delimiters: Mapping[str, str]):
@@ -99,28 +100,30 @@ def answer_transitions(
 
     Only lines with both columns answered count. A respondent has a pair when
     one line lists the source answer in ``source`` and the target answer in
-    ``target``. Pairs are counted as distinct (pair, respondent) rows, so the
-    shuffle is keyed by the respondent too and a popular pair spreads over
-    all tasks.
+    ``target``. The pairs of one line are distinct, so those of respondents with
+    one line are simply counted, before any shuffle; only respondents with
+    several lines are told apart.
     """
     eligible = df.filter(~is_missing(source) & ~is_missing(target)).select(
         col_ref(id_column).alias("__id"),
         F.array_distinct(split_answers(source, delimiter)).alias("__s"),
         F.array_distinct(split_answers(target, delimiter)).alias("__t"),
     )
-    sources = eligible.select("__id", F.explode("__s").alias(source_alias), "__t")
+    repeated = eligible.groupBy(F.col("__id").alias("__again")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    # Written first, so that its size is known when the join is planned.
+    repeated = checkpoint_table(repeated, "repeated-respondents")
+    marked = eligible.join(repeated, F.col("__id").eqNullSafe(F.col("__again")), "left")
+    # NULL for respondents with one line; a struct, so that a NULL id counts as a respondent.
+    marked = marked.withColumn("__several", F.when(F.col("__n").isNotNull(), F.struct("__id")))
+    sources = marked.select("__several", F.explode("__s").alias(source_alias), "__t")
+    respondents = F.count_if(F.col("__several").isNull()) + F.count_distinct("__several")
     pairs = (
-        sources.select("__id", source_alias, F.explode("__t").alias(target_alias))
-        .distinct()
+        sources.select("__several", source_alias, F.explode("__t").alias(target_alias))
         .groupBy(source_alias, target_alias)
-        .agg(F.count(F.lit(1)).alias("respondents"))
-    )
-    per_source = (
-        sources.select(source_alias, "__id")
-        .distinct()
-        .groupBy(source_alias)
-        .agg(F.count(F.lit(1)).alias("__source_respondents"))
+        .agg(respondents.alias("respondents"))
     )
+    # A line without target answers has no pair, but its source answers count.
+    per_source = sources.groupBy(source_alias).agg(respondents.alias("__source_respondents"))
     return pairs.join(per_source, source_alias).select(
         source_alias,
         target_alias,

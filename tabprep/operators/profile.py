@@ -17,6 +17,7 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import BROAD_TOKENS, is_missing, is_missing_broad
 from tabprep.functions.numbers import finite_double, finite_number
 from tabprep.operators._shape import long_text, rows_from_structs
+from tabprep.sources.storage import checkpoint_table
 
 _ROWS = "__rows"
 
@@ -116,9 +117,31 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") ->
     )
 
 
+def _by_hash(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose hash occurs once, and the distinct rows among the others with their ``__copies``.
+
+    Only 64-bit hashes are counted for all rows; whole rows are grouped where a
+    hash repeats, so rows that merely share a hash stay apart.
+    """
+    columns = [col_ref(c) for c in df.columns]
+    hashed = df.withColumn("__hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
+    # Written first, so that its size is known when the joins are planned.
+    repeated = checkpoint_table(repeated, "repeated-row-hashes")
+    once = hashed.join(repeated, "__hash", "left_anti").select(*columns)
+    several = hashed.join(repeated, "__hash", "left_semi").groupBy(*columns)
+    return once, several.agg(F.count(F.lit(1)).alias("__copies"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, NULLs equal, with the number of each one's ``__copies``."""
+    once, several = _by_hash(df)
+    return once.withColumn("__copies", F.lit(1).cast("long")).unionByName(several)
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Surplus identical rows: all rows minus distinct rows, NULLs equal; 0 when empty."""
-    copies = df.groupBy(*[col_ref(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    _, copies = _by_hash(df)
     return copies.agg(F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("surplus"))
 
 

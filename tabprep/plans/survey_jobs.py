@@ -25,6 +25,7 @@ from tabprep.operators.outliers import count_outliers, drop_outliers, with_zscor
 from tabprep.operators.profile import (
     count_value,
     describe_table,
+    distinct_rows,
     duplicate_keys,
     duplicate_rows,
     missing_profile,
@@ -222,12 +223,10 @@ def survey_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by successive stages: raw, distinct, critical answers present, language known.
 
-    All four counts come from one aggregation: lines are grouped into distinct
-    lines with their number of copies, and each stage is a condition counted
-    over those groups.
+    All four counts come from one aggregation over the distinct lines with their
+    number of copies; each stage is a condition on them.
     """
-    raw = survey(spark, data_dir)
-    copies = raw.groupBy(*[col_ref(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = distinct_rows(survey(spark, data_dir))
     critical = ~is_missing("Country") & ~is_missing("DevType") & ~is_missing("Employment")
     known = critical & (col_ref(LANGUAGE) != F.lit("Unknown"))
     counts = copies.agg(

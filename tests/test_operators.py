@@ -22,6 +22,7 @@ from tabprep.operators.outliers import (
 )
 from tabprep.operators.profile import (
     describe_table,
+    distinct_rows,
     duplicate_keys,
     duplicate_rows,
     missing_profile,
@@ -274,6 +275,22 @@ def test_answer_transitions_count_respondents_once(spark):
     }
 
 
+def test_answer_transitions_take_null_ids_as_one_respondent(spark):
+    rows = [(None, "Py", "Go"), (None, "Py", "Go"), (7, "Py", "Go"), (8, "Py", "Py")]
+    got = answer_transitions(spark.createDataFrame(rows, "r int, cur string, des string"), "r", "cur", "des")
+    assert {(r.from_value, r.to_value): r.respondents for r in got.collect()} == {("Py", "Go"): 2, ("Py", "Py"): 1}
+    assert {r.share for r in got.collect()} == {2 / 3, 1 / 3}
+
+
+def test_distinct_rows_keep_apart_rows_that_share_a_hash(spark):
+    # A null leaves the hash as it was, so the first two rows have the same one.
+    rows = [(None, "a"), ("a", None), ("a", None), ("b", "b"), (None, None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(F.xxhash64("x", "y").alias("h")).distinct().count() == 3
+    got = {(r.x, r.y): r["__copies"] for r in distinct_rows(df).collect()}
+    assert got == {(None, "a"): 1, ("a", None): 2, ("b", "b"): 1, (None, None): 1}
+
+
 def test_contingency_and_association_match_brute_force(spark):
     rows = [("CS", "Back;Front"), ("CS", "Back"), ("Math", "Data"), ("Math", "Data;Back"), ("Arts", "Front")]
     df = spark.createDataFrame(rows, "major string, roles string")
