@@ -9,8 +9,9 @@ Packing needs lengths only. Pieces are dealt at random into groups that are pack
 on their own; a group is large, so that its last, half-empty sequences hardly
 count, yet bounded, so that any number of tasks share the work.
 
-Texts are tokenized word by word: each distinct word is encoded once by the
-tokenizer and then looked up by its hash.
+Texts are tokenized word by word: each distinct word is encoded once in a task
+and then looked up by its hash. Punctuation after a letter or digit counts
+as a word of its own, which halves the number of distinct words.
 
 Defined results: a null or empty text is the end mark alone; rows that repeat an id
 are packed as documents of their own; a null id is kept; an empty table gives no
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabprep.llm.text_hashes import range_hashes, string_bytes, word_bounds
+from tabprep.llm.text_hashes import PUNCTUATION, SPACE, range_hashes, string_bytes, word_bounds
 from tabprep.sources.storage import checkpoint_table
 
 SEQUENCE = 4096
@@ -37,16 +39,42 @@ END_ID = 1
 # Tokens in a packing group: sequences by the thousand, and a few MB in a task.
 GROUP_TOKENS = SEQUENCE * 2000
 # Distinct words that a task remembers at most; beyond that it starts anew.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 1_000_000
+# Words that are encoded at once.
+WORDS_ENCODED = 5000
 # Text that is tokenized at once.
 TEXT_BYTES = 4 << 20
 
 
+def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_bounds``, with a cut before each ASCII punctuation that follows an ASCII letter or digit."""
+    starts, ends, first = word_bounds(data, offsets)
+    plain = ~PUNCTUATION & (np.arange(256) < 128)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = plain[data[:-1]] & (PUNCTUATION & ~SPACE)[data[1:]]
+    cut[offsets] = False
+    cuts = np.flatnonzero(cut)
+    if len(cuts):
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+        first = np.searchsorted(starts, offsets)
+    return starts, ends, first
+
+
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> Tokenizer:
+    """The tokenizer of a file, which a worker reads only once."""
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
-    """Token ids of many texts, for a tokenizer that never joins words across white space."""
+    """Token ids of many texts.
+
+    It is for tokenizers that ignore case and join no token across white space, nor
+    from a letter or digit to punctuation after it.
+    """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _loaded(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -55,15 +83,20 @@ class WordTokenizer:
         self.size = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
-    def encoded(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and how many each word has."""
+        ids, size = [np.empty(0, dtype=np.uint32)], [np.empty(0, dtype=np.int64)]
+        for low in range(0, len(words), WORDS_ENCODED):
+            part = words[low : low + WORDS_ENCODED]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, dtype=np.uint32))
+            size.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
+        return np.concatenate(ids), np.concatenate(size)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(hashes) > WORDS_KEPT:
             self._forget()
-        ids = self.encoded(words)
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for word in ids for i in word), dtype=np.uint32, count=int(size.sum()))
+        flat, size = self.encoded(words)
         place = len(self.ids) + np.cumsum(size) - size
         at = np.searchsorted(self.known, hashes)
         self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
@@ -71,7 +104,7 @@ class WordTokenizer:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's start (one more at the end)."""
-        starts, ends, first = word_bounds(data, offsets)
+        starts, ends, first = _units(data, offsets)
         hashes = range_hashes(data, starts, ends)
         distinct, one, which = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.known, distinct), max(0, len(self.known) - 1))
@@ -114,7 +147,8 @@ def _pieces(
             ids, first = encode(part, bounds)
             each = [ids[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
             for i in _marked(part, bounds):
-                each[i] = np.array(encode.encoded([batch["text"][low + i].as_py()])[0], dtype=np.uint32)
+                whole = encode.tokenizer.encode(batch["text"][low + i].as_py(), add_special_tokens=False)
+                each[i] = np.array(whole.ids, dtype=np.uint32)
             rows = []
             for doc, own in zip(batch["doc_id"][low:high].to_pylist(), each, strict=True):
                 own = np.append(own, np.uint32(end_id)).astype("<u4")

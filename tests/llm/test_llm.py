@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tabprep.llm import (
 )
 from tabprep.llm.components import connected_components
 from tabprep.llm.jobs import tokenizer_path
+from tabprep.llm.text_hashes import string_bytes
 from tabprep.sources.storage import checkpoint_table, new_output_path
 
 # Clashing names: columns that the operators also make themselves.
@@ -316,3 +318,14 @@ def test_empty_tables_give_empty_results(empty):
     vectors = empty.select("doc_id", F.array("score").alias("v"))
     assert exact_topk.exact_top_k(vectors, F.lit(True), vec_id="doc_id", vector="v").count() == 0
     assert projection_forest.nearest_vectors(vectors, F.lit(True), vec_id="doc_id", vector="v").count() == 0
+
+
+def test_word_parts_have_the_ids_of_the_whole_text():
+    encode = packing.WordTokenizer(tokenizer_path())
+    draw = random.Random(5)
+    # Made-up strings with contractions, combining marks, other scripts and unusual spaces.
+    letters = "abSTRE's'dll059.,\"-_ \t\n\x1c\x85\xa0éÉßΣ…̸́漢ع٣½&😀"
+    texts = ["", "...", "it's.'s", *("".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(3000))]
+    ids, first = encode(*string_bytes(pa.array(texts)))
+    for text, a, b in zip(texts, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
