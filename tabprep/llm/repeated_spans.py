@@ -9,8 +9,11 @@ bytes it covers go. Suffix arrays find the repeats, yet no array spans the corpu
 2. Regions are dealt to shards by their anchors, so equal windows come together. Each
    shard gets a suffix array by Larsson-Sadakane refinement, and the lengths of the
    common prefixes of neighbours by Kasai's rule.
-3. An anchor with more regions than a shard holds is spread over several; their
+3. An anchor with somewhat more text than a shard holds is spread over several; their
    arrays are merged by binary search of the windows of one in those of another.
+4. An anchor with so many regions that no few shards hold them, such as a footer of
+   most documents, brings its windows together by their own hashes instead. Those
+   go to all tasks, and of equal windows each block of texts sends one.
 
 Documents with equal texts are one throughout: all their bytes repeat.
 
@@ -23,13 +26,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.postings import PACKED, pack, text_blocks, unpack
+from tabprep.llm.postings import BUCKETS, PACKED, pack, runs, text_blocks, unpack
 from tabprep.llm.text_hashes import window_hashes
 from tabprep.sources.storage import checkpoint_table
 
@@ -38,6 +43,8 @@ LEAST = 200
 ANCHOR = 50
 # Bytes of regions in a suffix array; a task holds about 80 bytes for each of them.
 SHARD_BYTES = 1 << 20
+# Spans that a task collects before it hands them on.
+SPANS = 100_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -80,17 +87,20 @@ def _anchor_postings(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[
         yield pack(keys, owners, places)
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Owner and place of each anchor that occurs elsewhere too."""
+def _repeated_anchors(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Owner and place of each anchor that occurs elsewhere too, and whether it has more than ``most`` places."""
     keys, owners, places = unpack(batches)
     order = np.lexsort((places, owners, keys))
     keys, owners, places = keys[order], owners[order], places[order]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]) | (places[1:] != places[:-1])
     keys, owners, places = keys[new], owners[new], places[new]
-    same = keys[1:] == keys[:-1]
-    again = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(keys) else np.empty(0, bool)
-    yield pa.RecordBatch.from_pydict({"key": owners[again], "place": places[again].astype(np.int32)})
+    _, length = runs(keys)
+    often = np.repeat(length, length)
+    again = often > 1
+    yield pa.RecordBatch.from_pydict(
+        {"key": owners[again], "place": places[again].astype(np.int32), "common": often[again] > most}
+    )
 
 
 _REGIONS = "key long, start long, windows int, anchor long, again boolean, region binary"
@@ -106,17 +116,69 @@ _REGION_SCHEMA = pa.schema(
 )
 
 
+def _repeated_windows(
+    hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The index of one window of each hash; key, start and number of successive windows that occur more than once."""
+    order = np.argsort(hashes, kind="stable")
+    begin, length = runs(hashes[order])
+    again = order[np.repeat(length, length) > 1]
+    again = again[np.lexsort((starts[again], keys[again]))]
+    key, start = keys[again], starts[again]
+    new = np.ones(len(again), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
+    cuts = np.flatnonzero(new)
+    number = np.diff(np.append(cuts, len(again)))
+    return order[begin], list(zip(key[cuts].tolist(), start[cuts].tolist(), number.tolist(), strict=True))
+
+
+def _window_rows(found: list[tuple[np.ndarray, int, np.ndarray]]) -> Iterator[dict]:
+    """Rows for the windows around common anchors, given as hashes, key and starts: packed by hash, without ``windows``."""
+    hashes = np.concatenate([h for h, _, _ in found])
+    keys = np.repeat(np.array([k for _, k, _ in found], dtype=np.int64), [len(h) for h, _, _ in found])
+    starts = np.concatenate([s for _, _, s in found]).astype(np.int32)
+    one, known = _repeated_windows(hashes, keys, starts)
+    for key, start, number in known:
+        yield {"key": key, "start": start, "windows": number, "anchor": key ^ start, "again": True, "region": None}
+    bucket = (hashes[one] % np.uint64(BUCKETS)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    begin, length = runs(bucket[order])
+    for a, n in zip(begin.tolist(), length.tolist(), strict=True):
+        at = one[order[a : a + n]]
+        packed = hashes[at].tobytes() + keys[at].tobytes() + starts[at].tobytes()
+        yield {"key": 0, "start": 0, "windows": 0, "anchor": int(bucket[order[a]]), "again": False, "region": packed}
+
+
+def _unpacked_windows(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, keys and starts from several packed rows."""
+    columns: tuple[list, ...] = ([], [], [])
+    for row in packed:
+        n = len(row) // 20
+        for out, kind, at in zip(columns, (np.uint64, np.int64, np.int32), (0, 8 * n, 16 * n), strict=True):
+            out.append(np.frombuffer(row, kind, n, at))
+    return tuple(np.concatenate(c) for c in columns)
+
+
 def _regions(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The text around each repeated anchor. Of equal regions in a task one goes on; the others are repeats already."""
+    """The text around each repeated anchor, or the hashes of its windows if the anchor is common.
+
+    Of equal ones in a block of texts one goes on; the others are repeats already.
+    """
     for rows, data, offsets in text_blocks(batches):
         out: dict[tuple[int, bytes], dict] = {}
         known: list[dict] = []
-        for i, (key, places) in enumerate(zip(rows["key"].to_pylist(), rows["places"], strict=True)):
+        crowded: list[tuple[np.ndarray, int, np.ndarray]] = []
+        for i, (key, places, common) in enumerate(zip(rows["key"].to_pylist(), rows["places"], rows["common"], strict=True)):
             text = data[offsets[i] : offsets[i + 1]]
             hashes, smallest = anchors(text, least)
             first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
             last = np.append(first[1:], len(smallest))
             wanted = np.isin(smallest[first], hashes[np.array(places.as_py(), dtype=np.int64)])
+            if len(common):
+                often = np.isin(smallest[first], hashes[np.array(common.as_py(), dtype=np.int64)])
+                starts = np.flatnonzero(np.repeat(often, last - first))
+                crowded.append((window_hashes(text, least)[starts], key, starts))
+                wanted &= ~often
             raw, names = text.tobytes(), smallest[first[wanted]].view(np.int64)
             # Windows that follow each other and have one anchor make one region.
             for anchor, a, b in zip(names.tolist(), first[wanted].tolist(), last[wanted].tolist(), strict=True):
@@ -126,7 +188,8 @@ def _regions(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                 if one is not row:
                     one["again"] = True
                     known.append(row | {"anchor": key ^ a, "again": True, "region": None})
-        yield pa.RecordBatch.from_pylist([*out.values(), *known], schema=_REGION_SCHEMA)
+        windows = _window_rows(crowded) if crowded else ()
+        yield pa.RecordBatch.from_pylist([*out.values(), *known, *windows], schema=_REGION_SCHEMA)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -266,47 +329,60 @@ class _Shard:
                 yield row["key"], row["start"] + first, row["start"] + last - 1 + self.least
 
 
-def _spans(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-    groups: dict[int, dict[bytes, dict]] = {}
-    for batch in batches:
-        done = []
-        for row in batch.to_pylist():
-            same = groups.setdefault(row["anchor"], {}) if row["region"] is not None else None
-            if same is not None and row["region"] not in same:
-                same[row["region"]] = row
-                continue
-            if same is not None:
-                same[row["region"]]["again"] = True
-            done.append((row["key"], row["start"], row["start"] + row["windows"] - 1 + least))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([d[i] for d in done], pa.int64()) for i in range(3)], schema=schema
-        )
+def _spans_of(parts: list[_Shard]) -> list[tuple[int, int, int]]:
+    """The spans of shards that share an anchor."""
+    for i, part in enumerate(parts):
+        for other in parts[i + 1 :]:
+            part.merge(other)
+            other.merge(part)
+    return [s for part in parts for s in part.spans()]
+
+
+def _span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([s[i] for s in spans], pa.int64()) for i in range(3)], names=["key", "start", "end"]
+    )
+
+
+def _spans(batches: Iterator[pa.RecordBatch], least: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans of regions that come in order of their anchors; no more than a few shards are held."""
+    done: list[tuple[int, int, int]] = []
     waiting: list[dict] = []
     size = 0
-
-    def flushed(parts: list[_Shard]) -> pa.RecordBatch:
-        for i, part in enumerate(parts):
-            for other in parts[i + 1 :]:
-                part.merge(other)
-                other.merge(part)
-        found = [s for part in parts for s in part.spans()]
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], schema=schema)
-
-    while groups:
-        own = list(groups.popitem()[1].values())
-        total = sum(len(r["region"]) for r in own)
-        if total > SHARD_BYTES:
-            parts = -(-total // SHARD_BYTES)
-            yield flushed([_Shard(own[i::parts], least) for i in range(parts)])
-            continue
-        waiting += own
-        size += total
-        if size >= SHARD_BYTES:
-            yield flushed([_Shard(waiting, least)])
+    ordered = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(ordered, key=itemgetter("anchor")):
+        own: dict[bytes, dict] = {}
+        packed: list[bytes] = []
+        for row in group:
+            region = row["region"]
+            if region is not None and not row["windows"]:
+                packed.append(region)
+            elif region is not None and region not in own:
+                own[region] = row
+            else:
+                if region is not None:
+                    own[region]["again"] = True
+                done.append((row["key"], row["start"], row["start"] + row["windows"] - 1 + least))
+        if packed:
+            _, known = _repeated_windows(*_unpacked_windows(packed))
+            done += [(key, start, start + number - 1 + least) for key, start, number in known]
+        regions = list(own.values())
+        total = sum(len(r["region"]) for r in regions)
+        if total > shard_bytes:
+            parts = -(-total // shard_bytes)
+            done += _spans_of([_Shard(regions[i::parts], least) for i in range(parts)])
+        else:
+            waiting += regions
+            size += total
+        if size >= shard_bytes:
+            done += _Shard(waiting, least).spans()
             waiting, size = [], 0
+        if len(done) >= SPANS:
+            yield _span_batch(done)
+            done = []
     if waiting:
-        yield flushed([_Shard(waiting, least)])
+        done += _Shard(waiting, least).spans()
+    yield _span_batch(done)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -344,16 +420,23 @@ def remove_repeats(
     classes = checkpoint_table(classes, "text-classes")
 
     packed = rows.select("key", "text").mapInArrow(lambda b: _anchor_postings(b, least), PACKED)
-    places = packed.repartition("bucket").mapInArrow(_repeated_anchors, "key long, place int")
-    places = places.groupBy("key").agg(F.collect_list("place").alias("places"))
+    # Each region has ``least`` bytes or more, so those of a common anchor don't fit a shard.
+    shard_bytes = SHARD_BYTES
+    places = packed.repartition("bucket").mapInArrow(
+        lambda b: _repeated_anchors(b, shard_bytes // least), "key long, place int, common boolean"
+    )
+    places = places.groupBy("key").agg(
+        F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("common"), F.col("place"))).alias("common")
+    )
     wanted = checkpoint_table(
-        places.join(classes, "key").select(F.col("key").alias("own"), "id", "places"), "repeated-anchors"
+        places.join(classes, "key").select(F.col("key").alias("own"), "id", "places", "common"), "repeated-anchors"
     )
     # The narrow side is hashed, so the texts are shuffled once and never sorted.
     found = rows.join(wanted.hint("shuffle_hash"), rows["doc_id"].eqNullSafe(F.col("id")) & (F.col("key") == F.col("own")))
-    found = checkpoint_table(found.select("key", "places", "text"), "texts-with-repeats")
-    regions = found.mapInArrow(lambda b: _regions(b, least), _REGIONS).repartition("anchor")
-    spans = regions.mapInArrow(lambda b: _spans(b, least), "key long, start long, end long")
+    found = checkpoint_table(found.select("key", "places", "common", "text"), "texts-with-repeats")
+    regions = found.mapInArrow(lambda b: _regions(b, least), _REGIONS)
+    regions = regions.repartition("anchor").sortWithinPartitions("anchor")
+    spans = regions.mapInArrow(lambda b: _spans(b, least, shard_bytes), "key long, start long, end long")
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = checkpoint_table(spans.withColumnRenamed("key", "own"), "repeated-spans")
     cut = found.join(spans.hint("shuffle_hash"), F.col("key") == F.col("own")).select("key", "spans", "text")

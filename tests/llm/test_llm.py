@@ -308,6 +308,33 @@ def test_shards_that_share_an_anchor_are_merged():
     assert spans == {i: (30, 270) for i in range(8)}
 
 
+@pytest.mark.parametrize("length", [120, 260])
+def test_regions_of_a_common_anchor_go_to_many_tasks(length):
+    chance = random.Random(4)
+    draw = lambda n: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    shared = draw(length)
+    own = [draw(300) + shared + draw(300) for _ in range(60)]
+    raw = [np.frombuffer(t.encode(), dtype=np.uint8) for t in own]
+    postings = [repeated_spans.anchors(t) for t in raw]
+    places = [repeated_spans.anchor_places(*p) for p in postings]
+    seen = Counter(h for (hashes, _), p in zip(postings, places, strict=True) for h in hashes[p].tolist())
+    common = [[i for i in p.tolist() if seen[hashes[i]] > 5] for (hashes, _), p in zip(postings, places, strict=True)]
+    rows = pa.RecordBatch.from_pydict({"key": list(range(60)), "places": common, "common": common, "text": own})
+    # Each text is read by a task of its own.
+    sent = [r for i in range(60) for b in repeated_spans._regions([rows.slice(i, 1)], 200) for r in b.to_pylist()]
+    groups: dict[int, list] = {}
+    for row in sent:
+        groups.setdefault(row["anchor"], []).append(row)
+    total = sum(len(r["region"]) for r in sent)
+    assert max(sum(len(r["region"]) for r in g) for g in groups.values()) < total / 20
+    gone = [np.zeros(len(t), dtype=bool) for t in raw]
+    for group in groups.values():
+        for batch in repeated_spans._spans([pa.RecordBatch.from_pylist(group, repeated_spans._REGION_SCHEMA)], 200, 1 << 20):
+            for s in batch.to_pylist():
+                gone[s["key"]][s["start"] : s["end"]] = True
+    assert [t[~g].tobytes() for t, g in zip(raw, gone, strict=True)] == _without_repeats(own, 200)
+
+
 def test_empty_tables_give_empty_results(empty):
     assert mixing.mix_plan(empty).count() == 0
     assert secret_scan.scan_secrets(empty).count() == 0
