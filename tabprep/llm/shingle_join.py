@@ -169,13 +169,24 @@ def links_within(keys: list[int], sets: list[np.ndarray], percent: int) -> Itera
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each pair of tiles, whose rows follow each other. Small ones are compared together."""
     sets: dict[int, np.ndarray] = {}
+    last = None
+
+    def linked() -> pa.RecordBatch:
+        found = list(links_within(list(sets), list(sets.values()), percent))
+        columns = zip(*found, strict=True) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
     for batch in batches:
-        for key, shingles in zip(batch["key"].to_pylist(), batch["shingles"], strict=True):
+        tiles = zip(*(batch[name].to_pylist() for name in ("group", "i", "j")), strict=True)
+        for tile, key, shingles in zip(tiles, batch["key"].to_pylist(), batch["shingles"], strict=True):
+            if tile != last and len(sets) >= TILE:
+                yield linked()
+                sets.clear()
+            last = tile
             sets[key] = np.frombuffer(shingles.as_py(), dtype=np.uint64)
-    found = list(links_within(list(sets), list(sets.values()), percent))
-    columns = zip(*found, strict=True) if found else ((), ())
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+    yield linked()
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +248,8 @@ def near_duplicates(
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     pairs = dealt.select("key", "group", "tile", other)
     pairs = pairs.select("key", "group", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-    met = sets.join(pairs, "key").repartition("group", "i", "j").select("key", "shingles")
+    met = sets.join(pairs, "key").select("group", "i", "j", "key", "shingles")
+    met = met.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
     links = connected_components(met.mapInArrow(lambda b: _links(b, percent), "a long, b long"))
 
     # Only sets held by several documents, or linked with one of a smaller id, need a name.

@@ -215,6 +215,31 @@ def test_links_within_agree_with_all_pairs():
     assert got == want
 
 
+def test_pairs_of_tiles_are_compared_one_after_another(monkeypatch):
+    held = []
+
+    def count_sets(keys, sets, percent):
+        held.append(len(keys))
+        return links_within(keys, sets, percent)
+
+    links_within = shingle_join.links_within
+    monkeypatch.setattr(shingle_join, "links_within", count_sets)
+    monkeypatch.setattr(shingle_join, "TILE", 10)
+    # A group of 60 near copies in six tiles.
+    sets = [np.append(np.arange(50), 100 + i).astype(np.uint64).tobytes() for i in range(60)]
+    rows = [
+        {"group": 0, "i": i, "j": j, "key": key, "shingles": sets[key]}
+        for i in range(6) for j in range(i, 6) for key in range(60) if key // 10 in (i, j)
+    ]
+    batches = [pa.RecordBatch.from_pylist(rows[a : a + 70]) for a in range(0, len(rows), 70)]
+    root = list(range(60))
+    for batch in shingle_join._links(iter(batches), 80):
+        for link in batch.to_pylist():
+            a, b = root[link["a"]], root[link["b"]]
+            root = [min(a, b) if r in (a, b) else r for r in root]
+    assert max(held) <= 20 and set(root) == {0}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r["node"]: r["root"] for r in connected_components(edges).collect()}
