@@ -7,7 +7,8 @@ node next, until the opened leaves hold enough vectors. Those are reranked by
 their exact inner products.
 
 Planes and leaf sizes are a few MB at most and go to every task; vectors meet the
-queries leaf by leaf, and a leaf with very many vectors is split.
+queries leaf by leaf. A leaf with very many vectors is split, as are its queries,
+and a task holds the vectors of one part at a time.
 
 Defined results: a vector that is null, empty, zero, or holds a null, NaN or
 infinite component takes no part, neither does one of another length than most or
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.exact_topk import usable
+from tabprep.llm.text_hashes import mix
 
 TREES = 4
 # The planes are fit on so many vectors at most, those with the smallest hashes of their ids.
@@ -37,8 +41,14 @@ LEAST_IN_LEAF = 8
 EFFORT = 1.1
 # Vectors of a leaf that one task compares with the leaf's queries.
 LEAF_PART = 8192
+# Queries of all leaves that are dealt to one block; a leaf meets a part of them.
+QUERY_BLOCK = 32_768
+# Queries in one row, which are compared at once.
+ASKED = 1024
+# Bytes of packed vectors that a task collects before it hands them on.
+PACKED_BYTES = 16 << 20
 
-_PACKED = "leaf int, part int, is_query boolean, ids binary, vectors binary"
+_PACKED = "block int, leaf int, part int, is_query boolean, ids binary, vectors binary"
 
 
 class Forest:
@@ -111,8 +121,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _routed(batches: Iterator[pa.RecordBatch], forest: Forest, parts: np.ndarray, effort: float) -> Iterator[pa.RecordBatch]:
-    """Each batch's vectors and queries, packed by leaf."""
+def _packed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+    arrays = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+    return pa.RecordBatch.from_arrays(arrays, names=["block", "leaf", "part", "is_query", "ids", "vectors"])
+
+
+def _routed(
+    batches: Iterator[pa.RecordBatch], forest: Forest, parts: np.ndarray, blocks: int, effort: float
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's vectors and queries, packed by leaf: vectors for every block of queries, queries for every part."""
+    rows: list[tuple] = []
+    size = 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -123,19 +143,25 @@ def _routed(batches: Iterator[pa.RecordBatch], forest: Forest, parts: np.ndarray
         asking = np.repeat(queries, [len(own) for own in looked])
         leaves = forest.leaves(vectors)
         own = np.repeat(np.arange(len(ids)), leaves.shape[1])
-        rows = []
+        # Mixed, as queries may be chosen by their ids.
+        dealt = mix(ids.astype(np.uint64))
         for is_query, leaf, row in ((False, leaves.ravel(), own), (True, opened, asking)):
-            part = np.zeros(len(row), dtype=np.int64) if is_query else ids[row] % parts[leaf]
-            order = np.lexsort((row, part, leaf))
-            leaf, part, row = leaf[order], part[order], row[order]
-            cuts = np.flatnonzero(np.diff(leaf * (parts.max() + 1) + part, prepend=-1))
-            for a, b in zip(cuts, [*cuts[1:], len(row)], strict=True):
-                packed = ids[row[a:b]].tobytes(), vectors[row[a:b]].tobytes()
-                for p in range(parts[leaf[a]]) if is_query else (part[a],):
-                    rows.append((int(leaf[a]), int(p), is_query, *packed))
-        kinds = (pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-        arrays = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays(arrays, names=["leaf", "part", "is_query", "ids", "vectors"])
+            group = (dealt[row] % (np.uint64(blocks) if is_query else parts[leaf].astype(np.uint64))).astype(np.int64)
+            order = np.lexsort((row, group, leaf))
+            leaf, group, row = leaf[order], group[order], row[order]
+            cuts = np.flatnonzero(np.diff(leaf * (max(blocks, parts.max()) + 1) + group, prepend=-1))
+            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(row)], strict=True):
+                for low in range(a, b, ASKED):
+                    at = row[low : min(low + ASKED, b)]
+                    packed = ids[at].tobytes(), vectors[at].tobytes()
+                    for copy in range(parts[leaf[a]] if is_query else blocks):
+                        block, part = (int(group[a]), copy) if is_query else (copy, int(group[a]))
+                        rows.append((block, int(leaf[a]), part, is_query, *packed))
+                        size += len(packed[1])
+                        if size >= PACKED_BYTES:
+                            yield _packed_batch(rows)
+                            rows, size = [], 0
+    yield _packed_batch(rows)
 
 
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -150,41 +176,53 @@ def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tupl
     return query[rank < k], vec[rank < k], score[rank < k]
 
 
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(row["ids"], dtype=np.int64)
+    return ids, np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(ids), -1)
+
+
+def _compared(vectors: tuple[np.ndarray, np.ndarray], asking: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k best of the vectors, ordered by id, for each query."""
+    ids, matrix = vectors
+    # Rounded, so that equal vectors tie whatever their place in the product.
+    scores = np.round(points @ matrix.T, 12)
+    scores[asking[:, None] == ids[None, :]] = -np.inf
+    # The smaller of two equal ids comes first, so a stable sort keeps the right ties.
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    row = np.repeat(np.arange(len(asking)), best.shape[1])
+    best = best.ravel()
+    real = np.isfinite(scores[row, best])
+    row, best = row[real], best[real]
+    return asking[row], ids[best], (points[row] * matrix[best]).sum(axis=1)
+
+
 def _reranked(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Compare the queries and vectors of each leaf; keep the k best of this task for each query."""
-    groups: dict[tuple[int, int], tuple[list, list]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids = np.frombuffer(row["ids"], dtype=np.int64)
-            packed = ids, np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(ids), -1)
-            groups.setdefault((row["leaf"], row["part"]), ([], []))[row["is_query"]].append(packed)
-    kept = [np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)]
-    waiting: list[tuple[np.ndarray, ...]] = []
-
-    def merged() -> list[np.ndarray]:
-        return list(_best(*(np.concatenate(c) for c in zip(kept, *waiting, strict=True)), k))
-
-    for vectors, queries in groups.values():
-        if not vectors or not queries:
-            continue
-        ids, matrix = (np.concatenate(c) for c in zip(*vectors, strict=True))
-        order = np.argsort(ids, kind="stable")
-        ids, matrix = ids[order], matrix[order]
-        for asking, points in queries:
-            # Rounded, so that equal vectors tie whatever their place in the product.
-            scores = np.round(points @ matrix.T, 12)
-            scores[asking[:, None] == ids[None, :]] = -np.inf
-            # The smaller of two equal ids comes first, so a stable sort keeps the right ties.
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            row = np.repeat(np.arange(len(asking)), best.shape[1])
-            best = best.ravel()
-            real = np.isfinite(scores[row, best])
-            row, best = row[real], best[real]
-            waiting.append((asking[row], ids[best], (points[row] * matrix[best]).sum(axis=1)))
-        if sum(len(w[0]) for w in waiting) > 500_000:
-            kept, waiting = merged(), []
-    query, vec, score = merged()
-    yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": vec, "score": score})
+    """Compare queries and vectors that come ordered by block, leaf and part, vectors first.
+
+    For each query of a block, the k best of this task are kept.
+    """
+    ordered = (row for batch in batches for row in batch.to_pylist())
+    for _, block in groupby(ordered, key=itemgetter("block")):
+        kept = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+        waiting: list[tuple[np.ndarray, ...]] = []
+        for _, group in groupby(block, key=itemgetter("leaf", "part")):
+            vectors: list[tuple] = []
+            matrix = None
+            for row in group:
+                if not row["is_query"]:
+                    vectors.append(_unpacked(row))
+                    continue
+                if not vectors:
+                    continue
+                if matrix is None:
+                    ids, points = (np.concatenate(c) for c in zip(*vectors, strict=True))
+                    order = np.argsort(ids, kind="stable")
+                    matrix = ids[order], points[order]
+                waiting.append(_compared(matrix, *_unpacked(row), k))
+                if sum(len(w[0]) for w in waiting) > 500_000:
+                    kept, waiting = _best(*(np.concatenate(c) for c in zip(kept, *waiting, strict=True)), k), []
+        query, vec, score = _best(*(np.concatenate(c) for c in zip(kept, *waiting, strict=True)), k)
+        yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": vec, "score": score})
 
 
 def nearest_vectors(
@@ -203,8 +241,9 @@ def nearest_vectors(
         F.col(vector).cast("array<double>").alias("vector"),
         is_query.alias("is_query"),
     )
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, count = (lengths[0], lengths[1]) if lengths else (1, 0)
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"), F.count_if("is_query"))
+    lengths = lengths.orderBy(F.desc("count"), "length").first()
+    length, count, asked = lengths or (1, 0, 0)
     rows = rows.where(F.size("vector") == length)
     sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     depth = int(np.clip(np.log2(max(count, 1) / LEAST_IN_LEAF), 1, DEPTH))
@@ -212,8 +251,10 @@ def nearest_vectors(
     forest = Forest(points, trees, depth)
     parts = np.maximum(1, np.ceil(np.array(forest.share) * count / LEAF_PART)).astype(np.int64)
 
-    packed = rows.mapInArrow(lambda batches: _routed(batches, forest, parts, effort), _PACKED)
-    met = packed.repartition("leaf", "part")
+    blocks = max(1, -(-asked // QUERY_BLOCK))
+
+    packed = rows.mapInArrow(lambda batches: _routed(batches, forest, parts, blocks, effort), _PACKED)
+    met = packed.repartition("block", "leaf", "part").sortWithinPartitions("block", "leaf", "part", "is_query")
     lists = met.mapInArrow(lambda batches: _reranked(batches, k), "query_id long, vec_id long, score double")
     # A vector can be found in several trees and tasks.
     once = lists.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -144,6 +144,24 @@ def test_forest_finds_most_neighbours(spark):
     assert len(got) == 75 and hits / (75 * 20) >= 0.9
 
 
+def test_queries_of_a_leaf_are_dealt_into_blocks():
+    vectors = np.random.default_rng(5).normal(size=(400, 8))
+    forest = projection_forest.Forest(vectors, 2, 1)
+    rows = pa.RecordBatch.from_pydict({"vec_id": np.arange(400) * 4, "vector": vectors.tolist(), "is_query": [True] * 400})
+    parts = np.full(4, 2)
+    sent = [r for b in projection_forest._routed([rows], forest, parts, 4, 9.0) for r in b.to_pylist()]
+    order = lambda r: (r["block"], r["leaf"], r["part"], r["is_query"])
+    groups = Counter()
+    for r in sent:
+        groups[order(r)] += len(r["ids"]) // 8
+    assert len(groups) == 4 * 4 * 2 * 2 and max(n for key, n in groups.items() if key[3]) < 150
+    found = [r for b in projection_forest._reranked([pa.RecordBatch.from_pylist(sorted(sent, key=order))], 5) for r in b.to_pylist()]
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q * 4, v * 4) for q in range(400) for v in np.argsort(-scores[q])[:5].tolist()}
+    assert {(r["query_id"], r["vec_id"]) for r in found} == want and len(found) == 2000
+
+
 def test_secrets_are_scanned_once_and_found_in_every_copy(spark):
     # Credentials made up for this test.
     hidden = "é token = 'abcdefgh12' and AKIA" + "Z" * 16 + " " + "0af" * 12 + " secret=short password: x=abcdefgh"
