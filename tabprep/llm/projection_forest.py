@@ -3,7 +3,8 @@
 Each tree halves a bounded sample of the vectors again and again by random
 planes; every vector then falls into one leaf of each tree. A query goes down all
 trees through one shared priority queue, which always opens the most promising
-node next, until the opened leaves hold enough vectors. Those are reranked by
+node next, until the opened leaves hold enough vectors, and more than k different ones if
+there are so many. Those are reranked by
 their exact inner products.
 
 Planes and leaf sizes are a few MB at most and go to every task; vectors meet the
@@ -54,12 +55,16 @@ _PACKED = "block int, leaf int, part int, is_query boolean, ids binary, vectors
 class Forest:
     """Trees whose inner nodes hold a plane; leaves are numbered through all trees."""
 
-    def __init__(self, sample: np.ndarray, trees: int, depth: int, seed: int = 0):
+    def __init__(
+        self, sample: np.ndarray, trees: int, depth: int, seed: int = 0, ids: np.ndarray | None = None, k: int = 0
+    ):
+        self.ids, self.k = np.arange(len(sample)) if ids is None else ids, k
         self.random = np.random.default_rng(seed)
         self.planes: list[np.ndarray] = []
         self.levels: list[float] = []
         self.below: list[tuple[int, int]] = []  # a node, or ~leaf
         self.share: list[float] = []  # of the sample, by leaf
+        self.some: list[set[int]] = []  # up to k + 1 ids of the sample, by leaf
         self.roots = [self._grow(sample, np.arange(len(sample)), depth) for _ in range(trees)]
         self.planes = np.array(self.planes).reshape(-1, sample.shape[1])
         self.levels = np.array(self.levels)
@@ -67,6 +72,7 @@ class Forest:
     def _grow(self, sample: np.ndarray, rows: np.ndarray, depth: int) -> int:
         if not depth:
             self.share.append(len(rows) / max(1, len(sample)))
+            self.some.append(set(np.unique(self.ids[rows])[: self.k + 1].tolist()))
             return ~(len(self.share) - 1)
         plane = self.random.normal(size=sample.shape[1])
         if len(rows) > 1:
@@ -105,11 +111,14 @@ class Forest:
         """Leaves to look into, best first; a node is as good as the worst turn on the way to it."""
         queue = [(-np.inf, root) for root in self.roots]
         found: list[int] = []
-        while queue and effort > 0:
+        seen: set[int] = set()
+        while queue and (effort > 0 or len(seen) <= self.k):
             cost, node = heapq.heappop(queue)
             if node < 0:
                 found.append(~node)
                 effort -= self.share[~node]
+                if len(seen) <= self.k:
+                    seen |= self.some[~node]
                 continue
             height, (low, high) = heights[node], self.below[node]
             heapq.heappush(queue, (max(cost, height), low))
@@ -248,7 +257,7 @@ def nearest_vectors(
     sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     depth = int(np.clip(np.log2(max(count, 1) / LEAST_IN_LEAF), 1, DEPTH))
     points = _matrix(sample["vector"].combine_chunks()) if len(sample) else np.zeros((0, length))
-    forest = Forest(points, trees, depth)
+    forest = Forest(points, trees, depth, ids=sample["vec_id"].to_numpy(), k=k)
     parts = np.maximum(1, np.ceil(np.array(forest.share) * count / LEAF_PART)).astype(np.int64)
 
     blocks = max(1, -(-asked // QUERY_BLOCK))

@@ -144,6 +144,14 @@ def test_forest_finds_most_neighbours(spark):
     assert len(got) == 75 and hits / (75 * 20) >= 0.9
 
 
+@pytest.mark.parametrize("n", [2, 10, 25])
+def test_forest_finds_enough_neighbours_in_small_tables(spark, n):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(n, 8)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r["query_id"] for r in projection_forest.nearest_vectors(vectors, F.lit(True), k=20).collect())
+    assert found == dict.fromkeys(range(n), min(20, n - 1))
+
+
 def test_queries_of_a_leaf_are_dealt_into_blocks():
     vectors = np.random.default_rng(5).normal(size=(400, 8))
     forest = projection_forest.Forest(vectors, 2, 1)
