@@ -264,7 +264,13 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id."""
-    found = near_duplicates(docs, doc_id=doc_id, text=text)
-    surplus = found.where("component_id != doc_id").select(F.col("doc_id").alias("surplus")).distinct()
-    return docs.join(surplus.hint("shuffle_hash"), docs[doc_id] == F.col("surplus"), "left_anti")
+    """One document of each group of near copies: that with the least id, or any of those if rows repeat it.
+
+    Rows are told apart by a number of their own, so null and repeated ids are fine.
+    """
+    rows = checkpoint_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, doc_id="_row", text=text).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = rows.select("_row", F.col(doc_id).alias("id"))
+    first = F.min_by("_row", F.struct(F.col("id").isNull(), "id", "_row"))
+    kept = found.join(ids, "_row").groupBy("component_id").agg(first.alias("kept")).select("kept")
+    return rows.join(kept.hint("shuffle_hash"), F.col("_row") == F.col("kept"), "left_semi").drop("_row")

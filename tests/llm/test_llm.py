@@ -227,6 +227,14 @@ def test_near_copies_share_a_component(docs):
     assert all((r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), root[r["doc_id"]]) for r in found)
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    base, other, third = (" ".join(words(seed, 200)) for seed in (11, 12, 13))
+    near = f"{base} changed"
+    rows = [(None, base), (2, near), (1, base), (None, near), (3, other), (3, near), (4, third), (4, third), (None, None), (5, "")]
+    found = shingle_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter([(1, base), (3, other), (4, third), (None, None), (5, "")])
+
+
 def test_links_within_agree_with_all_pairs():
     chance = np.random.default_rng(2)
     base = [np.unique(chance.integers(0, 10**6, 60).astype(np.uint64)) for _ in range(5)]
