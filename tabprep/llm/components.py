@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.sources.storage import checkpoint_table
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
-    """Add to each edge (a, b) the least neighbour of ``a``, or ``a`` itself."""
-    return edges.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+    """Add to each edge (a, b) the least neighbour of ``a``, or ``a`` itself.
+
+    The least neighbours are written first, so that the edges of a node with very many can be split in the join.
+    """
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return edges.join(checkpoint_table(least, "least-neighbours"), "a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

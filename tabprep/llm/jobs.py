@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm import (
+    cover_tree,
+    document_tree,
     exact_topk,
     mixing,
     packing,
@@ -18,6 +20,7 @@ from tabprep.llm import (
     shingle_join,
     toxicity,
     warc,
+    whitening,
 )
 from tabprep.sources.storage import new_output_path
 from tabprep.sources.tables import read_table
@@ -100,3 +103,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes or more that occur elsewhere."""
     return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every vector."""
+    whitened = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, and which of each group to keep."""
+    grouped = cover_tree.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return document_tree.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

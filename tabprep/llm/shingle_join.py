@@ -17,7 +17,8 @@ Sets are known by 64-bit hashes, as are shingles.
 
 Defined results: a null or empty text, or one of white space, has no shingles and
 stays alone; a text shorter than a shingle is one shingle; rows that repeat an id
-are compared on their own and share the id; rows with a null id are left out.
+are compared on their own and share the id; a row with a null id is linked like any other,
+but names no group, unless all of its group have none.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
@@ -40,6 +41,8 @@ PERCENT = 80
 PROVING = 0.3
 # Documents of a group that are compared with as many others in one task.
 TILE = 1000
+# Size up to which sets are told apart when their rarest shingles are chosen; larger ones count as this.
+LARGEST = (1 << 26) - 1
 # Weight of merging against probing, from which follows how many lists count as long.
 MERGE_COST = 0.01
 
@@ -103,28 +106,31 @@ def _own_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _all_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Postings of all shingles; the place is the size of the set."""
     for batch in batches:
         sets = [np.frombuffer(s.as_py(), dtype=np.uint64) for s in batch["shingles"]]
-        owners = np.repeat(batch["key"].to_numpy(), [len(s) for s in sets])
-        yield pack(np.concatenate([*sets, np.empty(0, np.uint64)]), owners, np.zeros(len(owners), np.int32))
+        size = np.array([len(s) for s in sets], dtype=np.int64)
+        shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
+        yield pack(shingles, np.repeat(batch["key"].to_numpy(), size), np.repeat(np.minimum(size, LARGEST), size))
 
 
 def _with_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Postings of keys with several owners, dealt by owner; the place is the number of owners."""
-    keys, owners, _ = unpack(batches)
+    """Postings of keys with several owners, dealt by owner; the number of owners leads the place, as a power of two."""
+    keys, owners, sizes = unpack(batches)
     order = np.lexsort((owners, keys))
-    keys, owners = keys[order], owners[order]
+    keys, owners, sizes = keys[order], owners[order], sizes[order]
     _, length = runs(keys)
     often = np.repeat(length, length)
     several = often > 1
-    keys, owners, often = keys[several], owners[several], often[several]
+    keys, owners = keys[several], owners[several]
+    places = np.log2(often[several]).astype(np.int64) * (LARGEST + 1) + sizes[several]
     order = np.argsort(owners, kind="stable")
-    yield pack(keys[order], owners[order], often[order], by=owners[order])
+    yield pack(keys[order], owners[order], places[order], by=owners[order])
 
 
 def links_within(keys: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that join the given sets into their groups; no pair within a group already joined."""
-    size = np.array([len(s) for s in sets])
+    size = np.array([len(s) for s in sets], dtype=np.int64)
     owner = np.repeat(np.arange(len(sets)), size)
     shingle = np.concatenate([*sets, np.empty(0, np.uint64)])
     order = np.lexsort((owner, shingle))
@@ -189,29 +195,23 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     yield linked()
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each owner's keys with the rarest first, and how many it has."""
-    keys, owners, often = unpack(batches)
-    order = np.lexsort((keys, often, owners))
-    keys, owners = keys[order], owners[order]
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest keys of each owner, as many as it takes for two owners that link to share one."""
+    keys, owners, places = unpack(batches)
+    order = np.lexsort((keys, places // (LARGEST + 1), owners))
+    keys, owners, size = keys[order], owners[order], places[order].astype(np.int64) % (LARGEST + 1)
     start, length = runs(owners)
-    yield pa.RecordBatch.from_pydict(
-        {
-            "shingle": keys.view(np.int64),
-            "key": owners,
-            "nth": np.arange(len(keys)) - np.repeat(start, length),
-            "several": np.repeat(length, length),
-        }
-    )
+    nth, several = np.arange(len(keys)) - np.repeat(start, length), np.repeat(length, length)
+    # Of n shingles, any n - least + 1 hold one that is shared; those found nowhere else come first and need no row.
+    needed = nth < several - -(-percent * size // 100) + 1
+    yield pa.RecordBatch.from_pydict({"shingle": keys[needed].view(np.int64), "key": owners[needed]})
 
 
 def near_duplicates(
     docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each document's n_shingles and component_id, the least id of those it is linked with, itself included."""
-    rows = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")
-    )
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sizes = rows.mapInArrow(lambda b: _sizes(b, words), "doc_id long, n long, key long, proving long")
     sizes = checkpoint_table(sizes, "shingle-sizes")
     # One row for each distinct set.
@@ -233,13 +233,11 @@ def near_duplicates(
 
     postings = sets.mapInArrow(_all_postings, PACKED).repartition("bucket")
     by_owner = postings.mapInArrow(_with_frequency, PACKED).repartition("bucket")
-    rare = by_owner.mapInArrow(_candidates, "shingle long, key long, nth long, several long")
-    # Of n shingles, any n - least + 1 hold one that is shared; those found nowhere else come first and need no row.
-    least = F.ceil(F.col("n") * percent / 100)
-    needed = F.col("n") - least + 1 - (F.col("n") - F.col("several"))
-    rare = rare.join(open_.select("key", "n"), "key").where(F.col("nth") < needed).select("shingle", "key")
-    hub = F.min("key").over(Window.partitionBy("shingle"))
-    groups = connected_components(rare.select(F.col("key").alias("a"), hub.alias("b")))
+    rare = checkpoint_table(by_owner.mapInArrow(lambda b: _candidates(b, percent), "shingle long, key long"), "rare-shingles")
+    # All documents with a shingle meet at the least of them. The join can be split, however many there are.
+    hubs = rare.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
+    hubs = checkpoint_table(hubs.select("shingle", "hub"), "shingle-hubs")
+    groups = connected_components(rare.join(hubs, "shingle").select(F.col("key").alias("a"), F.col("hub").alias("b")))
     groups = groups.select(F.col("node").alias("key"), F.col("root").alias("group"))
 
     # A large group is dealt into tiles, and each pair of tiles is compared on its own.
@@ -254,9 +252,9 @@ def near_duplicates(
 
     # Only sets held by several documents, or linked with one of a smaller id, need a name.
     named = classes.join(links.withColumnRenamed("node", "key"), "key", "left")
-    together = Window.partitionBy(F.coalesce("root", "key"))
-    named = named.withColumn("component_id", F.min("doc_id").over(together))
-    named = named.where("docs > 1 OR component_id != doc_id").select("key", "component_id")
+    named = checkpoint_table(named.select("key", "doc_id", "docs", F.coalesce("root", "key").alias("root")), "component-roots")
+    least = checkpoint_table(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-ids")
+    named = named.join(least, "root").where("docs > 1 OR NOT component_id <=> doc_id").select("key", "component_id")
     named = checkpoint_table(named, "component-names")
     return sizes.join(named, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")

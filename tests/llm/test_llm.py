@@ -292,7 +292,7 @@ def test_components_stop_once_nothing_changes(spark, monkeypatch):
     edges = spark.range(1, 60_000).repartition(40).selectExpr("id AS a", "id % 100 * 1000000 - 100000000 AS b")
     found = connected_components(edges)
     assert found.count() == 59_999 + 100
-    assert len(written) == 2
+    assert written.count("component-edges") == 2
 
 
 def test_pieces_hold_the_tokenizers_ids_without_gaps(docs):
