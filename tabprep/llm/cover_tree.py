@@ -87,7 +87,8 @@ class CoverTree:
 
     def bounds(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First row of each node or single row, and the row after its last."""
-        return np.where(names < 0, -1 - names, self.low[names]), np.where(names < 0, -names, self.high[names])
+        node = np.maximum(names, 0)
+        return np.where(names < 0, -1 - names, self.low[node]), np.where(names < 0, -names, self.high[node])
 
 
 def _net(unit: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, float]]:

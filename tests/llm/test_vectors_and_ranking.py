@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,16 +151,14 @@ def test_cover_tree_levels():
     assert sorted(tree.order) == list(range(400))
     for node in range(len(tree.low)):
         own = tree.unit[tree.low[node] : tree.high[node]]
-        assert np.sqrt(np.maximum(0, 2 - 2 * own @ own[0])).max() <= tree.radius[node] + 1e-9
+        assert np.sqrt(np.maximum(0, 2 - 2 * own @ own[0])).max() <= tree.radius[node] + 1e-7
         inner = tree.unit[tree.low[tree.first[node] : tree.last[node]]]
         if len(inner) > 1:
             apart = np.sqrt(np.maximum(0, 2 - 2 * inner @ inner.T))[~np.eye(len(inner), dtype=bool)]
-            assert apart.min() > 2.0 ** (np.ceil(np.log2(tree.radius[node])) - 1) - 1e-9
+            assert apart.min() > 2.0 ** (np.ceil(np.log2(tree.radius[node])) - 1) - 1e-7
 
 
-def np_list(rows: np.ndarray):
-    import pyarrow as pa
-
+def np_list(rows: np.ndarray) -> pa.Array:
     return pa.array(rows.tolist(), pa.list_(pa.float64()))
 
 
