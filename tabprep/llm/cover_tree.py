@@ -44,6 +44,8 @@ SAMPLE = 8
 PARTNERS = 32
 # Room for rounding in bounds on distances; single vectors are always decided by their cosine.
 MARGIN = 1e-7
+# Error of a cosine in single precision, at most.
+ROUGH = 1e-5
 ROWS = 1024
 
 
@@ -83,7 +85,9 @@ class CoverTree:
         inner = _ranges(self.first[nodes[split]], self.last[nodes[split]])
         rows = np.concatenate([-1 - names[names < 0], _ranges(self.low[nodes[~split]], self.high[nodes[~split]])])
         radii = np.concatenate([np.zeros(len(rows)), self.radius[inner]])
-        return np.concatenate([rows, self.low[inner]]), radii, np.concatenate([-1 - rows, inner])
+        # Those without any reach come first.
+        order = np.argsort(radii > 0, kind="stable")
+        return np.concatenate([rows, self.low[inner]])[order], radii[order], np.concatenate([-1 - rows, inner])[order]
 
     def bounds(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First row of each node or single row, and the row after its last."""
@@ -105,16 +109,26 @@ def _net(unit: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, float]]:
                 yield np.append(centre, rows), float(_distance(cosine[rows]).max(initial=0))
 
 
-def cover_tree(unit: np.ndarray, smallest: float) -> CoverTree:
-    """The tree over the rows of ``unit``; nodes of a radius up to ``smallest`` aren't split."""
+def _next_radius(unit: np.ndarray, radius: float, reach: float) -> float:
+    """Half a power of two, but levels on which hardly any vectors would meet are left out, down to the reach."""
+    radius = 2.0 ** (np.ceil(np.log2(radius)) - 1)
+    cosines = unit[:16] @ unit.T
+    while radius / 2 > reach and np.mean(cosines >= 1 - radius * radius / 2) < 0.001:
+        radius /= 2
+    return radius
+
+
+def cover_tree(unit: np.ndarray, reach: float) -> CoverTree:
+    """The tree over the rows of ``unit``, down to nodes with a quarter of the distance at which vectors link."""
     order = np.arange(len(unit))
     nodes = [[0, len(unit), float(_distance(unit @ unit[0]).max()), 0, 0]]
     for node in nodes:
         low, high, radius = node[:3]
         node[3] = node[4] = len(nodes)
-        if radius > smallest:
+        if radius > reach / 4:
             own = order[low:high].copy()
-            for rows, covered in _net(unit[own], 2.0 ** (np.ceil(np.log2(radius)) - 1)):
+            inner = unit[own]
+            for rows, covered in _net(inner, _next_radius(inner, radius, reach)):
                 order[low : low + len(rows)] = own[rows]
                 nodes.append([low, low + len(rows), covered, 0, 0])
                 low += len(rows)
@@ -130,6 +144,27 @@ def _groups(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(order) else []
 
 
+def _within(
+    a: CoverTree, b: CoverTree, rows: np.ndarray, others: np.ndarray, radii: np.ndarray, other_radii: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the pairs that may hold a link, and their cosines.
+
+    Single precision finds them, with room for its error; double precision gives the cosines.
+    """
+    rough = a.unit[rows].astype(np.float32) @ b.unit[others].astype(np.float32).T
+    single, other_single = np.count_nonzero(radii == 0), np.count_nonzero(other_radii == 0)
+    bound = reach + MARGIN
+    # Most pairs are of single vectors, for which one bound will do.
+    near = [np.array(np.nonzero(rough[:single, :other_single] > 1 - ROUGH - bound * bound / 2))]
+    for i, i_end, j in ((0, single, other_single), (single, None, 0)):
+        bounds = radii[i:i_end, None] + (other_radii[j:] + bound)
+        near.append(np.array(np.nonzero(rough[i:i_end, j:] > 1 - ROUGH - bounds * bounds / 2)) + [[i], [j]])
+    i, j = np.hstack(near)
+    if len(i) > rough.size // ROWS:
+        return i, j, (a.unit[rows] @ b.unit[others].T)[i, j]
+    return i, j, np.einsum("ij,ij->i", a.unit[rows[i]], b.unit[others[j]])
+
+
 def linked_nodes(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of nodes or single rows of which all vectors link; every link is in exactly one pair."""
     reach = float(_distance(np.array(cosine)))
@@ -141,10 +176,7 @@ def linked_nodes(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np
         others, other_radii, other_names = b.opened(right)
         for start in range(0, len(rows), ROWS):
             part = slice(start, start + ROWS)
-            cosines = a.unit[rows[part]] @ b.unit[others].T
-            bound = radii[part, None] + (other_radii + reach + MARGIN)
-            i, j = np.nonzero(cosines > 1 - bound * bound / 2)
-            found = cosines[i, j]
+            i, j, found = _within(a, b, rows[part], others, radii[part], other_radii, reach)
             i += start
             covered = radii[i] + other_radii[j]
             whole = np.where(covered == 0, found >= cosine, _distance(found) + covered <= reach - MARGIN)
@@ -198,10 +230,10 @@ def links_between(
 _TREE = {"low": np.int64, "high": np.int64, "radius": np.float64, "first": np.int64, "last": np.int64}
 
 
-def _packed(block: pa.Table, smallest: float) -> pa.Table:
+def _packed(block: pa.Table, reach: float) -> pa.Table:
     """A block's tree in one row, with the ids and copies of its vectors in the tree's order."""
     vectors = block["vector"].combine_chunks()
-    tree = cover_tree(unit_vectors(vectors), smallest)
+    tree = cover_tree(unit_vectors(vectors), reach)
     flat = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
     columns = {name: getattr(tree, name) for name in _TREE}
     columns |= {name: block[name].to_numpy()[tree.order] for name in ("id", "copies")}
@@ -283,7 +315,7 @@ def _blocks(classes: DataFrame, cosine: float, block: int) -> tuple[DataFrame, D
     reach = float(_distance(np.array(cosine)))
     columns = "id binary, copies binary, vectors binary, low binary, high binary, radius binary, first binary, last binary"
     trees = members.groupBy("block").applyInArrow(
-        lambda table: _packed(table, reach / 4).select(["block", "single", *(c.split()[0] for c in columns.split(", "))]),
+        lambda table: _packed(table, reach).select(["block", "single", *(c.split()[0] for c in columns.split(", "))]),
         f"block struct<cell: long, part: long>, single boolean, {columns}",
     )
 

@@ -147,7 +147,7 @@ def test_vectors_that_link_with_nothing(spark):
 
 def test_cover_tree_levels():
     unit = cover_tree.unit_vectors(np_list(np.random.default_rng(2).normal(size=(400, 3))))
-    tree = cover_tree.cover_tree(unit, 0.05)
+    tree = cover_tree.cover_tree(unit, 0.2)
     assert sorted(tree.order) == list(range(400))
     for node in range(len(tree.low)):
         own = tree.unit[tree.low[node] : tree.high[node]]
