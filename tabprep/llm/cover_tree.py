@@ -110,10 +110,10 @@ def _net(unit: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, float]]:
 
 
 def _next_radius(unit: np.ndarray, radius: float, reach: float) -> float:
-    """Half a power of two, but levels on which hardly any vectors would meet are left out, down to the reach."""
+    """Half a power of two, but levels on which most vectors would stay alone are left out, down to the reach."""
     radius = 2.0 ** (np.ceil(np.log2(radius)) - 1)
     cosines = unit[:16] @ unit.T
-    while radius / 2 > reach and np.mean(cosines >= 1 - radius * radius / 2) < 0.001:
+    while radius / 2 > reach and np.median((cosines >= 1 - radius * radius / 2).sum(axis=1)) < 2:
         radius /= 2
     return radius
 
