@@ -17,7 +17,7 @@ from tabprep.functions.columns import as_text
 
 _WS = "[ \\t\\n\\r\\f]*"
 # Decimal number with optional sign, fraction and exponent, padded by white space.
-NUMBER_PATTERN = "^" + _WS + "([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS + "$"
+NUMBER_PATTERN = "^" + _WS + "[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?" + _WS + "\\z"
 
 _INF = float("inf")
 
@@ -35,8 +35,8 @@ def parse_number(c: str | Column) -> Column:
     text = as_text(c)
     first = F.ascii(text)
     plausible = ((first >= F.lit(48)) & (first <= F.lit(57))) | first.isin(*_NUMBER_STARTS)
-    core = F.when(plausible, F.regexp_extract(text, NUMBER_PATTERN, 1))
-    return F.when(core != F.lit(""), core.try_cast("double"))
+    # The cast skips the white space itself.
+    return F.when(plausible & text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def finite_number(c: str | Column) -> Column:

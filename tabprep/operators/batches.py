@@ -16,7 +16,7 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.time import parse_batch_timestamp
 
 # Respondent numbers: 1 to 18 digits once the spaces around them are removed.
-RESPONDENT_PATTERN = "^[0-9]{1,18}$"
+RESPONDENT_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def parsed_respondent(c: str | Column) -> Column:

@@ -7,11 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
 from tabprep.operators.approx import approx_distinct_by_group, approx_quantiles, top_answers
 from tabprep.operators.batches import quarantine_lines, rejection_reason, typed_lines, upsert_by_key
+from tabprep.operators.bundles import answer_items, bundle_rules, frequent_sets
 from tabprep.operators.dedup import conflicting_versions, latest_per_key
 from tabprep.operators.encoding import categorical_index
+from tabprep.operators.medians import group_medians
 from tabprep.operators.multivalue import answer_counts, answer_transitions, explode_answers
 from tabprep.operators.profile import missing_profile, missing_profile_by_group
 from tabprep.operators.timeline import daily_counts, late_arrivals
@@ -82,6 +85,36 @@ def survey_categorical_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorical_index(_survey(spark, data_dir), columns)
 
 
+def technology_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between technologies that at least 5 % of respondents use together, in sets of any size."""
+    columns = ["LanguageWorkedWith", "DatabaseWorkedWith", "PlatformWorkedWith", "FrameworkWorkedWith"]
+    baskets = latest_responses(spark, data_dir, columns).select(answer_items(columns).alias("items"))
+    return bundle_rules(frequent_sets(baskets, "items", percent=5))
+
+
+# --- local pay ------------------------------------------------------------------
+
+
+def salary_from_local_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly dollar salary of each line: as given, else recovered from pay in the line's own currency.
+
+    A currency's rate is the median ratio of local to dollar pay over the lines that have both.
+    """
+    periods = {"Yearly": 1.0, "Monthly": 12.0, "Weekly": 52.0}
+    per_year = F.coalesce(*[F.when(F.col("SalaryType") == name, F.lit(n)) for name, n in periods.items()])
+    local = F.when(~is_missing("Currency"), positive_number("Salary") * per_year)
+    lines = _survey(spark, data_dir).select(
+        "Respondent", "received_at", "Currency", local.alias("local"), positive_number("ConvertedSalary").alias("given")
+    )
+    # Written first: the amounts are parsed once, and the join below can be split.
+    lines = checkpoint_table(lines, "yearly-pay")
+    rates = group_medians(lines, ["Currency"], F.col("local") / F.col("given")).select("Currency", "median")
+    priced = lines.join(checkpoint_table(rates, "currency-rates"), "Currency", "left")
+    recovered = F.col("local") / F.col("median")
+    source = F.when(F.col("given").isNotNull(), "given").when(recovered.isNotNull(), "recovered").otherwise("none")
+    return priced.select("Respondent", "received_at", F.coalesce("given", recovered).alias("yearly_usd"), source.alias("source"))
+
+
 # --- approximate statistics ---------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from tabprep.operators.filters import drop_missing
 from tabprep.operators.impute import attach_lookup
 from tabprep.operators.outliers import drop_outliers_until_stable
 from tabprep.operators.profile import missing_profile
+from tabprep.operators.segments import fit_segments
 from tabprep.operators.stats import group_mode, group_mode_ties, top_values
 from tabprep.plans.cleaning import CleanConfig, SurveyCleaning
 from tabprep.sources.csv import read_csv, write_csv
@@ -37,7 +38,7 @@ def cleaned_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_survey_export(
-    spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = False
+    spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = True
 ) -> DataFrame:
     """Clean a raw survey CSV export and save the result as a CSV folder.
 
@@ -45,6 +46,7 @@ def clean_survey_export(
     columns (failing on any absent one except the id), prints the advisory
     completeness check before outlier removal and the retention of every
     removing stage, writes the cleaned rows to ``output_path`` and returns them.
+    Answers may hold line breaks. Without any, ``multi_line=False`` lets Spark split large files.
 
     The working columns are landed once as Parquet under the shared folder:
     every later fit, join branch and count then scans that columnar copy
@@ -245,3 +247,22 @@ def cleaned_retention_by_country(spark: SparkSession, data_dir: str) -> DataFram
         kept_lines.alias("kept_lines"),
         (F.lit(100.0) * kept_lines / F.col("raw_lines")).alias("pct_kept"),
     )
+
+
+def developer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight groups of cleaned respondents with similar languages.
+
+    Also saves a description of the segments: their size and the share of their rows that lists each language.
+    """
+    profile = F.array_distinct(split_answers("LanguageWorkedWith")).alias("profile")
+    rows = checkpoint_table(cleaned_survey(spark, data_dir).select("Respondent", profile), "respondent-languages")
+    rule, own, sizes = fit_segments(rows, "profile")
+    described = [
+        (segment + 1, int(size), language, float(share))
+        for segment, (size, shares) in enumerate(zip(sizes, own.centres, strict=True))
+        for language, share in zip(own.answers, shares, strict=True)
+        if size
+    ]
+    columns = "segment int, rows long, language string, share double"
+    checkpoint_table(spark.createDataFrame(described, columns), "segment-languages")
+    return rule.assign(rows, "profile").select("Respondent", "segment")

@@ -17,12 +17,12 @@ from tabprep.sources.tables import read_table
 
 
 def read_survey_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read a raw survey CSV export with a header and inferred types.
+    """Read a raw survey CSV export with a header and inferred types. Answers may hold line breaks.
 
     Respondent numbers are widened to 64-bit integers whatever width the
     inference chose, so small and large exports share one schema.
     """
-    df = read_csv(spark, csv_path)
+    df = read_csv(spark, csv_path, multi_line=True)
     if "Respondent" in df.columns:
         df = df.withColumn("Respondent", F.col("Respondent").cast("bigint"))
     return df
@@ -34,7 +34,7 @@ def load_and_describe(spark: SparkSession, csv_path: str) -> DataFrame:
     The row count, the preview (full cell values) and the schema are printed. The returned table describes every numeric
     and text column.
     """
-    df = read_csv(spark, csv_path)
+    df = read_csv(spark, csv_path, multi_line=True)
     shape = table_shape(df).first()
     print(f"export has {shape['rows']} rows and {shape['columns']} columns")
     preview(df, 5).show(5, truncate=False)
@@ -43,8 +43,8 @@ def load_and_describe(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def read_batch_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``*.csv`` part file in ``folder`` as one all-text table."""
-    return read_csv_parts(spark, f"{folder.rstrip('/')}/*.csv")
+    """Read every ``*.csv`` part file in ``folder`` as one all-text table. Answers may hold line breaks."""
+    return read_csv_parts(spark, f"{folder.rstrip('/')}/*.csv", multi_line=True)
 
 
 def consolidate_batch_parts(spark: SparkSession, folder: str, output_path: str) -> DataFrame:

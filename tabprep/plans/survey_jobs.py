@@ -100,8 +100,12 @@ def survey_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose salary z-score is at most 3 after the mean fill (one pass)."""
-    return drop_outliers(impute_mean(survey(spark, data_dir), SALARY), SALARY, 3.0)
+    """Lines whose salary z-score is at most 3 after the mean fill (one pass).
+
+    The filled lines are written first, so that each salary is parsed once.
+    """
+    filled = checkpoint_table(impute_mean(survey(spark, data_dir), SALARY), "filled-salaries")
+    return drop_outliers(filled, SALARY, 3.0)
 
 
 def event_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,16 +55,22 @@ def read_csv_parts(spark: SparkSession, pattern: str, multi_line: bool = False)
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", partition_by: str | None = None
+) -> None:
     """Write ``df`` as a CSV folder with a header.
 
     ``single_file`` gathers the rows into one part file: the upstream work stays
     parallel and only the final write runs as one task, so use it only for
-    outputs that one writer can handle.
+    outputs that one writer can handle. ``partition_by`` names a column whose
+    values become folders; it isn't written into the files.
     """
     out = df.repartition(1) if single_file else df
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     (
-        out.write.mode(mode)
+        writer
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -3,9 +3,10 @@
 * :func:`ingest_responses` appends on-time lines to a responses table and
   late or unstamped lines to a quarantine table (exactly once, via file sinks).
 * :func:`country_hourly_counts` and :func:`salary_sliding_mean` aggregate
-  event-time windows of submission time; a 48-hour watermark bounds their
-  state, and lines that are late by the same rule are filtered out first, so
-  the watermark never drops an on-time line of a stream read in arrival order.
+  event-time windows of submission time. Lines that are late are filtered out by
+  their own two times. There is no watermark: a single submission time in the
+  future would move it ahead and drop later lines that are on time. State is one
+  row per window and country, which grows by the hour, not with the lines.
 * :func:`running_missing_profile` keeps running broad missing counts.
 * :func:`first_line_per_key` keeps the first line received per respondent with
   per-key state, so a respondent is emitted once across all micro-batches and
@@ -23,14 +24,11 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing_broad
 from tabprep.functions.numbers import positive_number
 from tabprep.functions.time import utc_date
-from tabprep.streaming.core import LATE_AFTER_HOURS, is_late
-
-WATERMARK = f"{LATE_AFTER_HOURS} hours"
-
+from tabprep.streaming.core import is_late
 
 def on_time(stream: DataFrame) -> DataFrame:
-    """Lines that are not late, with an event-time watermark on submission time."""
-    return stream.filter(~is_late()).withWatermark("submitted_at", WATERMARK)
+    """Lines that are not late."""
+    return stream.filter(~is_late())
 
 
 def country_hourly_counts(stream: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ TABLES = (
     "survey_responses",
     "response_batches",
     "survey_questions",
+    "past_responses",
+    "answer_renames",
     "lineitem",
     "documents",
     "events",

@@ -8,6 +8,7 @@ The final result must equal the statement of the whole table's result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -18,8 +19,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import tabprep.streaming as streaming_pkg
+from tabprep.plans.fitted_cleaning import load_fit, save_fit
 from tabprep.sources.tables import SURVEY_SCHEMA
 from tabprep.streaming import jobs as T
+from tabprep.streaming.deliveries import clean_deliveries_into
 from tests.oracle import assert_matches_sql
 
 SQL = Path(streaming_pkg.__file__).parent
@@ -97,3 +100,34 @@ def test_dedup_resumes_without_repeating_a_respondent(spark, sf0001, growing, zo
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_matches_sql(first, (SQL / "stream_dedup_respondents.sql").read_text(), sf0001)
+
+
+def test_a_submission_time_in_the_future_drops_no_later_line(spark):
+    hour = dt.datetime(2026, 1, 10, 12, 30, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+    # Made-up lines: the second one's clock is a year ahead.
+    times = [(hour, hour), (hour + 365 * day, hour + day), (hour + 2 * day, hour + 2 * day)]
+    source, root = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-root-")
+    for i, (submitted, received) in enumerate(times):
+        line = {c: None for c in SURVEY_SCHEMA.names} | {"Respondent": i, "Country": "Peru", "ConvertedSalary": "10"}
+        rows = spark.createDataFrame([line | {"submitted_at": submitted, "received_at": received}], SURVEY_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.05)
+    counts = T.country_hourly_counts_into(spark, source, f"{root}/counts", max_files_per_trigger=1)
+    assert [r["lines"] for r in counts.collect()] == [1, 1, 1]
+    means = T.salary_sliding_mean_into(spark, source, f"{root}/means", max_files_per_trigger=1)
+    assert means.count() == 18
+
+
+def test_cleaned_deliveries_resume_after_a_stop(spark, sf0001):
+    table = pq.read_table(os.path.join(sf0001, "response_batches.parquet"))
+    source, root = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-root-")
+    save_fit(spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet")), f"{root}/fit")
+    for start in (0, 20, 40):
+        pq.write_table(table.slice(start, 20 if start < 40 else None), os.path.join(source, f"part-{start}.parquet"))
+        # A new run each time, with the saved values only.
+        cleaned, quarantine = clean_deliveries_into(spark, source, load_fit(spark, f"{root}/fit"), root, max_files_per_trigger=1)
+    sql = (SQL / "stream_clean_deliveries.sql").read_text()
+    assert_matches_sql(spark.read.parquet(cleaned), sql, sf0001)
+    reasons = (SQL.parent / "plans" / "batch_parse_quarantine.sql").read_text()
+    assert_matches_sql(spark.read.parquet(quarantine), reasons, sf0001)
