@@ -52,6 +52,11 @@ PACKED_BYTES = 16 << 20
 _PACKED = "block int, leaf int, part int, is_query boolean, ids binary, vectors binary"
 
 
+def _power(length: np.ndarray | float) -> np.ndarray | float:
+    """The nearest power of two, by which numbers can be divided without rounding."""
+    return 2.0 ** np.round(np.log2(length))
+
+
 class Forest:
     """Trees whose inner nodes hold a plane; leaves are numbered through all trees."""
 
@@ -68,6 +73,8 @@ class Forest:
         self.roots = [self._grow(sample, np.arange(len(sample)), depth) for _ in range(trees)]
         self.planes = np.array(self.planes).reshape(-1, sample.shape[1])
         self.levels = np.array(self.levels)
+        # The usual length of a vector, to the next power of two.
+        self.size = _power(np.median(np.linalg.norm(sample, axis=1))) if len(sample) else 1.0
 
     def _grow(self, sample: np.ndarray, rows: np.ndarray, depth: int) -> int:
         if not depth:
@@ -90,8 +97,8 @@ class Forest:
         return node
 
     def heights(self, vectors: np.ndarray) -> np.ndarray:
-        """How far each vector lies above each plane; rounded, so that equal vectors go the same way."""
-        return np.round(vectors @ self.planes.T - self.levels, 9)
+        """How far each vector lies above each plane, against the usual length; rounded, so that equal vectors go the same way."""
+        return np.round((vectors @ self.planes.T - self.levels) / self.size, 9)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
@@ -193,8 +200,9 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
 def _compared(vectors: tuple[np.ndarray, np.ndarray], asking: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The k best of the vectors, ordered by id, for each query."""
     ids, matrix = vectors
-    # Rounded, so that equal vectors tie whatever their place in the product.
-    scores = np.round(points @ matrix.T, 12)
+    # Rounded against the largest score there can be, so that equal vectors tie whatever their place in the product.
+    largest = np.linalg.norm(points, axis=1, keepdims=True) * np.linalg.norm(matrix, axis=1).max(initial=0)
+    scores = np.round((points / _power(largest)) @ matrix.T, 12)
     scores[asking[:, None] == ids[None, :]] = -np.inf
     # The smaller of two equal ids comes first, so a stable sort keeps the right ties.
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]

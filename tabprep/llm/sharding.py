@@ -1,12 +1,13 @@
 """Deal records out to shards of nearly equal bytes through fixed virtual slots.
 
-A record's id is hashed into one of a few thousand slots, for good. Which shard
+A record's id and text are hashed into one of a few thousand slots, for good. Which shard
 holds a slot is written in a small map that is stored with a version. When the
 bytes per slot have changed, or the number of shards has, the map is edited:
 some slots move, and all other records stay where they are.
 
 Defined results: a null text has no bytes; a null id is hashed like a value;
-rows that repeat an id share a slot and so a shard; an empty table gives none.
+rows that repeat an id share a slot, and so a shard, if their texts are equal too; an
+empty table gives none.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ CELLS = 16
 RECORD_BYTES = 16
 
 
-def slot_of(record_id: Column, slots: int = SLOTS) -> Column:
-    return F.pmod(F.xxhash64(record_id), F.lit(slots)).cast("int")
+def slot_of(*record: Column, slots: int = SLOTS) -> Column:
+    return F.pmod(F.xxhash64(*record), F.lit(slots)).cast("int")
 
 
 def rebalanced(shard_of: np.ndarray, slot_bytes: np.ndarray, shards: int) -> np.ndarray:
@@ -98,13 +99,15 @@ def shard_records(
     """
     spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
+    checksum = F.crc32(body.cast("binary"))
     records = checkpoint_table(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             (F.octet_length(body) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
-            F.crc32(body.cast("binary")).alias("text_crc32"),
-            slot_of(F.col(doc_id)).alias("virtual_slot"),
-            F.pmod(F.xxhash64(F.lit("cell"), F.col(doc_id)), F.lit(CELLS)).cast("int").alias("cell"),
+            checksum.alias("text_crc32"),
+            # Many rows may share an id, or have none.
+            slot_of(F.col(doc_id), checksum).alias("virtual_slot"),
+            F.pmod(F.xxhash64(F.lit("cell"), F.col(doc_id), checksum), F.lit(CELLS)).cast("int").alias("cell"),
         ),
         "sharded-records",
     )

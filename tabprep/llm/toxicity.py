@@ -29,7 +29,6 @@ from tabprep.sources.storage import checkpoint_table
 
 # Labelled documents of each class that the lexicon is learned from, at most.
 TRAINING_DOCUMENTS = 6000
-TERMS = 2000
 # A term is in so many toxic documents at least, and in this share of them.
 LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.005
@@ -217,13 +216,14 @@ def learn_lexicon(
     toxic, other = (known.where(F.col("toxic") == c).orderBy(*by_chance).limit(TRAINING_DOCUMENTS) for c in (True, False))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     # At most 2 * TRAINING_DOCUMENTS ids.
-    sample = rows.join(F.broadcast(toxic.union(other)), "id").select("text", "toxic")
+    sample = rows.join(F.broadcast(toxic.union(other)), "id").select("id", "text", "toxic")
     # All words of a text with many near copies would pass for terms, so of those that
-    # agree at the start, the middle or the end, one stays.
+    # agree at the start, the middle or the end, the one with the least id stays.
     length = F.coalesce(F.length("text"), F.lit(0))
     for start in (F.lit(1), (length / 2).cast("int"), F.greatest(length - SNIPPET, F.lit(1))):
         sample = sample.withColumn("snippet", F.substring("text", start, F.lit(SNIPPET)))
-        sample = sample.dropDuplicates(["snippet", "toxic"])
+        least = F.min(F.struct("id", "text")).alias("least")
+        sample = sample.groupBy("snippet", "toxic").agg(least).select("least.*", "toxic")
     sample = checkpoint_table(sample.select("text", "toxic"), "labelled-texts")
     sizes = dict(sample.groupBy("toxic").count().collect())
     with_toxic, with_other = sizes.get(True, 0), sizes.get(False, 0)
@@ -241,8 +241,7 @@ def learn_lexicon(
         words.where((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * with_toxic)) & (F.length("word") > 2))
         .withColumn("evidence", weight)
         .where(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy((F.col("evidence") * F.col("toxic")).desc(), "word")
-        .limit(TERMS)
+        .orderBy("word")
         .select("word", "evidence")
     )
     lexicon.exact = dict(terms.collect())

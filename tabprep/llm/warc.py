@@ -11,15 +11,18 @@ file system that Spark reaches, and a repeated task leaves no half file behind.
 The text writer ends each file with a separator; here that is an empty skippable
 frame, which readers pass over.
 
-Defined results: a null payload is an empty one; a null url is left out; rows
-with a null id are not archived, as no record could name them; rows that repeat an
-id each get a record; an empty table gives no archive.
+Defined results: a null payload is an empty one; a null url is left out; a row with a
+null id gets a record under a random name and is read back without an id, and no other
+record refers to it; rows that repeat an id each get a record; an empty table gives no
+archive.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -43,6 +46,9 @@ _DICTIONARY_FRAME = 0x184D2A5D
 _SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "<urn:page:{}>"
+_NO_ID = "<urn:uuid:{}>"
+
+_PAGE = re.compile("<urn:page:(-?[0-9]+)>")
 
 _RECORD = pa.schema(
     [
@@ -61,13 +67,13 @@ _RECORD_COLUMNS = (
 )
 
 
-def record_bytes(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; without the payload if it refers to another page's."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     body = http.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _ID.format(page),
+        "WARC-Record-ID": _NO_ID.format(uuid.uuid4()) if page is None else _ID.format(page),
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else "".join(url.splitlines()),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -120,7 +126,7 @@ def parse_record(record: bytes) -> dict:
     http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = int(http.rpartition(b"Content-Length: ")[2])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    page = lambda name: int(known[1]) if (known := _PAGE.match(fields.get(name, ""))) else None
     if fields["WARC-Type"] == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (length, digest):
         raise ValueError(f"the payload of page {page('WARC-Record-ID')} was damaged")
     return {
@@ -159,7 +165,7 @@ def write_archives(
 ) -> None:
     """Archive all pages in files under ``path``, a new folder."""
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    rows = pages.where(F.col(page_id).isNotNull()).select(
+    rows = pages.select(
         F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), body.alias("payload")
     )
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -173,10 +179,11 @@ def write_archives(
         .select("key", "first")
     )
     first = checkpoint_table(first, "first-pages")
-    # Small payloads match nothing; the id in their key spreads them over the tasks.
-    key = F.when(shared, F.col("digest")).otherwise(F.concat(F.lit("page "), F.col("page_id").cast("string")))
+    # Small payloads match nothing; the id or address in their key spreads them over the tasks.
+    name = F.coalesce(F.col("page_id").cast("string"), F.col("url"), F.lit(""))
+    key = F.when(shared, F.col("digest")).otherwise(F.concat(F.lit("page "), name))
     typed = rows.withColumn("key", key).join(first.hint("shuffle_hash"), "key", "left")
-    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
+    refers_to = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     files = typed.select("page_id", "url", "payload", "digest", refers_to).mapInArrow(
         lambda batches: _archives(batches, date, archive_bytes), "archive binary"
