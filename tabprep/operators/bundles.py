@@ -36,7 +36,9 @@ def frequent_sets(baskets: DataFrame, items: str, percent: float) -> DataFrame:
     filled = checkpoint_table(baskets.where(F.size(items) > 0).select(items), "baskets")
     total = filled.count()
     # A hair less, so that rounding excludes no set; the exact test follows.
-    model = FPGrowth(itemsCol=items, minSupport=percent / 100 * (1 - 1e-9)).fit(filled)
+    # The trees are dealt to all cores, however few files the baskets fill.
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol=items, minSupport=percent / 100 * (1 - 1e-9), numPartitions=tasks).fit(filled)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
     return sets.where(F.col("baskets") * 100 >= F.lit(percent * total)).withColumn("all_baskets", F.lit(total))
 
