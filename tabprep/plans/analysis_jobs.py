@@ -13,6 +13,7 @@ from tabprep.operators.approx import approx_distinct_by_group, approx_quantiles,
 from tabprep.operators.batches import quarantine_lines, rejection_reason, typed_lines, upsert_by_key
 from tabprep.operators.bundles import answer_items, bundle_rules, frequent_sets
 from tabprep.operators.dedup import conflicting_versions, latest_per_key
+from tabprep.operators.double_entries import double_entries
 from tabprep.operators.encoding import categorical_index
 from tabprep.operators.medians import group_medians
 from tabprep.operators.multivalue import answer_counts, answer_transitions, explode_answers
@@ -212,6 +213,16 @@ def repeated_respondent_conflicts(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def suspected_double_entries(responses: DataFrame, least: int = 20) -> DataFrame:
+    """Pairs of respondents with ``least`` or more equal answers, who may be one person.
+
+    ``responses`` has one line per respondent; all its columns but the number and the times are compared.
+    """
+    answers = [c for c in responses.columns if c not in ("Respondent", "submitted_at", "received_at")]
+    pairs = double_entries(responses, "Respondent", answers, least)
+    return pairs.toDF("first_respondent", "second_respondent", "equal_answers")
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BATCHES)
 

@@ -14,6 +14,7 @@ from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
 from tabprep.functions.text import split_answers
 from tabprep.operators.association import association_strength, contingency_cells, contingency_table
+from tabprep.operators.fill_accuracy import constant_fill_accuracy, fold_of, mean_fill_accuracy, mode_fill_accuracy
 from tabprep.operators.filters import drop_missing
 from tabprep.operators.impute import attach_lookup
 from tabprep.operators.outliers import drop_outliers_until_stable
@@ -266,3 +267,17 @@ def developer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = "segment int, rows long, language string, share double"
     checkpoint_table(spark.createDataFrame(described, columns), "segment-languages")
     return rule.assign(rows, "profile").select("Respondent", "segment")
+
+
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the cleaning's fills come to known answers that are hidden from it, per filled column."""
+    run = survey_cleaning(spark, data_dir)
+    cfg, fold = run.config, fold_of(run.config.id_column)
+    # Peer groups are those of the cleaning itself, with their own gaps filled.
+    language = mode_fill_accuracy(run.filled, [cfg.peer_column], fold, cfg.peer_keys)
+    return (
+        mean_fill_accuracy(run.critical, cfg.salary, fold)
+        .unionByName(constant_fill_accuracy(run.critical, "YearsCoding", cfg.constant_fills["YearsCoding"]))
+        .unionByName(mode_fill_accuracy(run.critical, cfg.mode_fills, fold))
+        .unionByName(language)
+    )

@@ -14,6 +14,7 @@ from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
 from tabprep.functions.text import split_answers
 from tabprep.operators.medians import group_medians
+from tabprep.operators.raking import raking_weights
 from tabprep.plans.analysis_jobs import latest_responses
 from tabprep.sources.storage import new_output_path
 from tabprep.sources.tables import read_table
@@ -159,3 +160,11 @@ def wish_outcomes(editions: DataFrame, used: str = "LanguageWorkedWith", wanted:
 def desired_language_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether respondents who wanted a new language used it in the next edition."""
     return wish_outcomes(survey_editions_combined(spark, data_dir))
+
+
+def edition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights that give each earlier edition the present mix of countries and employment."""
+    editions = survey_editions_combined(spark, data_dir).select("survey_year", "Respondent", *SINGLE_ANSWERS)
+    earlier = editions.where(F.col("survey_year") < PRESENT_EDITION)
+    present = editions.where(F.col("survey_year") == PRESENT_EDITION)
+    return raking_weights(earlier, present, "survey_year", *SINGLE_ANSWERS).select("survey_year", "Respondent", "weight")
