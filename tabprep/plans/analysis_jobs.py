@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.missing import is_missing
 from tabprep.functions.numbers import positive_number
+from tabprep.operators.anonymity import blank_identifying
 from tabprep.operators.approx import approx_distinct_by_group, approx_quantiles, top_answers
 from tabprep.operators.batches import quarantine_lines, rejection_reason, typed_lines, upsert_by_key
 from tabprep.operators.bundles import answer_items, bundle_rules, frequent_sets
@@ -19,7 +20,7 @@ from tabprep.operators.medians import group_medians
 from tabprep.operators.multivalue import answer_counts, answer_transitions, explode_answers
 from tabprep.operators.profile import missing_profile, missing_profile_by_group
 from tabprep.operators.timeline import daily_counts, late_arrivals
-from tabprep.sources.storage import checkpoint_table
+from tabprep.sources.storage import checkpoint_table, new_output_path
 from tabprep.sources.tables import read_table
 
 RESPONSES = "survey_responses"
@@ -223,6 +224,22 @@ def suspected_double_entries(responses: DataFrame, least: int = 20) -> DataFrame
     return pairs.toDF("first_respondent", "second_respondent", "equal_answers")
 
 
+# Answers by which a respondent could be recognised.
+IDENTIFYING = ("Country", "Employment", "UndergradMajor", "YearsCoding", "Gender", "Age")
+
+
+def anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the survey for publication, without numbers and times and with nobody singled out by identifying answers.
+
+    The rows are returned with their respondent numbers, so that the release can be checked.
+    """
+    lines = latest_responses(spark, data_dir).drop("submitted_at", "received_at")
+    released = checkpoint_table(blank_identifying(lines, IDENTIFYING), "checked-release")
+    # In random order: the survey's own would tell who answered when.
+    released.drop("Respondent").orderBy(F.rand()).write.parquet(new_output_path(spark, "anonymous-release"))
+    return released
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BATCHES)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.numbers import positive_number
 from tabprep.ml.jobs import answer_effects, recommend_answers
+from tabprep.operators.anonymity import blank_identifying
 from tabprep.operators.double_entries import double_entries
 from tabprep.operators.fill_accuracy import constant_fill_accuracy, fold_of, mean_fill_accuracy, mode_fill_accuracy
 from tabprep.operators.raking import raking_weights
@@ -145,3 +146,26 @@ def test_effects_solve_the_penalised_least_squares(spark):
     for i, key in enumerate(keys):
         assert found[key] == (given[:, i].sum(), pytest.approx(math.exp(effects[i]), rel=1e-5))
     assert answer_effects(df.where(F.lit(False)), positive_number("amount"), ["one"], ["many"]).count() == 0
+
+
+# --- anonymous rows ---------------------------------------------------------------
+
+
+def test_nobody_is_singled_out_and_nothing_is_blanked_needlessly(spark):
+    chance = random.Random(7)
+    rows = [(i, *[chance.choice(["a", "a", "b", "c", None, " NA ", f"v{i % 40}"]) for _ in range(3)], f"text {i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, x string, y string, z string, other string")
+    released = blank_identifying(df, ["x", "y", "z"], 10).collect()
+    assert sorted((r["id"], r["other"]) for r in released) == [(r[0], r[4]) for r in rows]
+    true = {r[0]: tuple(None if missing(v) else v for v in r[1:4]) for r in rows}
+    shown = {r["id"]: tuple(r)[1:4] for r in released}
+    within = lambda less, more: all(a is None or a == b for a, b in zip(less, more, strict=True))
+    assert all(within(shown[i], true[i]) for i in true)
+    sizes = Counter(shown.values())
+    assert len(sizes) > 5 and all(n >= 10 for values, n in sizes.items() if any(values))
+    # No fuller set of values could be shown by enough rows, counting all that could change to it.
+    fuller = {tuple(v if k >> i & 1 else None for i, v in enumerate(t)) for t in true.values() for k in range(1, 8)}
+    for values in fuller:
+        could = sum(within(values, true[i]) and within(shown[i], values) and shown[i] != values for i in true)
+        assert could == 0 or sizes[values] + could < 10
+    assert blank_identifying(df.where(F.lit(False)), ["x", "y", "z"], 10).count() == 0
