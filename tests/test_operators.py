@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.numbers import positive_number
 from tabprep.operators.association import association_strength, contingency_cells, contingency_table
 from tabprep.operators.batches import quarantine_lines, typed_lines, upsert_by_key
+from tabprep.operators import dedup
 from tabprep.operators.dedup import conflicting_versions, first_per_key, latest_per_key
 from tabprep.operators.filters import drop_missing, drop_value, positive_values, select_existing
 from tabprep.operators.impute import attach_lookup, impute_constant, impute_group_mode, impute_mean, impute_mode
@@ -327,6 +328,16 @@ def test_latest_and_first_per_key(spark):
     assert sorted(tuple(r) for r in first_per_key(df, "k", "t").collect()) == [(1, 10, "a"), (2, 5, "x")]
 
 
+def test_only_lines_of_repeated_keys_are_shuffled_whole(spark, monkeypatch):
+    df = spark.createDataFrame([(1, 10, "a"), (1, 30, "c"), (2, 5, "x"), (None, 1, "n"), (None, 2, "m")], "k int, t int, v string")
+    expected = {(1, 30, "c"), (2, 5, "x"), (None, 2, "m")}
+    latest = latest_per_key(df, "k", "t")
+    assert "LeftAnti" in latest._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in latest.collect()} == expected and latest.count() == 3
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", 0)
+    assert {tuple(r) for r in latest_per_key(df, "k", "t").collect()} == expected
+
+
 def test_conflicting_versions(spark):
     rows = [
         (1, 1, "a", None, "s"),
