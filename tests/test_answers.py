@@ -109,6 +109,22 @@ def test_double_entries_equal_comparing_all_pairs(spark, least):
     assert {(r[0], r[1]): r[2] for r in found} == expected and len(found) == len(expected) >= 10
 
 
+def test_double_entries_write_no_more_rows_than_are_given(spark, monkeypatch):
+    chance = random.Random(5)
+    columns = [f"q{i}" for i in range(27)]
+    rows = [(i, *[f"{chance.randrange(20)}" for _ in columns]) for i in range(300)]
+    df = spark.createDataFrame([*rows, (-1, *rows[1][1:])], "id long, " + ", ".join(f"{c} string" for c in columns))
+    written = []
+
+    def counted(table, name):
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr("tabprep.operators.double_entries.checkpoint_table", counted)
+    assert [tuple(r) for r in double_entries(df, "id", columns, 20).collect()] == [(-1, 1, 27)]
+    assert max(written) <= len(rows) + 1
+
+
 # --- recommendations --------------------------------------------------------------
 
 
