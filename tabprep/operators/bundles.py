@@ -1,14 +1,18 @@
 """Answers that are often given together: frequent sets of any size, and rules from them.
 
-The sets come from Spark's parallel FP-growth, which counts them exactly. Its tasks hold
-trees of shared answers, not rows, so a popular answer doesn't overload one of them.
+Sets are counted size by size: a set can only be frequent if all its parts are. Each pass
+goes once over the baskets, as bits of a few thousand baskets at a time, so a task's memory
+doesn't depend on how many baskets there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations, groupby
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +32,63 @@ def answer_items(columns: Sequence[str], delimiter: str = ";") -> Column:
     return F.concat(*[named(c) for c in columns])
 
 
+def _larger_sets(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Every set of one item more whose parts are all among ``sets``; items and sets are in ascending order."""
+    known = set(sets)
+    larger = []
+    for start, alike in groupby(sets, key=lambda s: s[:-1]):
+        for one, other in combinations([s[-1] for s in alike], 2):
+            candidate = (*start, one, other)
+            if all(part in known for part in combinations(candidate, len(start) + 1)):
+                larger.append(candidate)
+    return larger
+
+
+def _count_sets(baskets: DataFrame, names: list[str], sets: list[tuple[int, ...]]) -> dict[int, int]:
+    """How many baskets hold each of ``sets``, by the set's place; sets name items by their place in ``names``."""
+    # Sets that differ only in their last item are counted together.
+    families = [(list(start), [s[-1] for s in alike]) for start, alike in groupby(sets, key=lambda s: s[:-1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(sets), dtype=np.int64)
+        values = pa.array(names, pa.string())
+        for batch in batches:
+            column = batch.column(0)
+            item = pc.index_in(pc.list_flatten(column).cast(pa.string()), value_set=values)
+            frequent = pc.is_valid(item)
+            held = np.zeros((len(names), -(-batch.num_rows // 64) * 64), dtype=bool)
+            held[item.filter(frequent).to_numpy(), pc.list_parent_indices(column).filter(frequent).to_numpy()] = True
+            bits = np.packbits(held, axis=1).view(np.uint64)
+            at = 0
+            for start, last in families:
+                both = bits[last] & np.bitwise_and.reduce(bits[start], axis=0)
+                totals[at : at + len(last)] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+                at += len(last)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(sets)), pa.int64()), pa.array(totals)], ["place", "n"])
+
+    counts = baskets.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    return {r["place"]: r["n"] for r in counts.collect()}
+
+
 def frequent_sets(baskets: DataFrame, items: str, percent: float) -> DataFrame:
     """Every set of items that at least ``percent`` of the non-empty baskets hold: items, in order, and baskets.
 
     The items of a basket are distinct. The total number of baskets comes along as ``all_baskets``.
+    The sets pass through the driver: their number depends on ``percent``, not on that of the baskets.
     """
     filled = checkpoint_table(baskets.where(F.size(items) > 0).select(items), "baskets")
     total = filled.count()
-    # A hair less, so that rounding excludes no set; the exact test follows.
-    # The trees are dealt to all cores, however few files the baskets fill.
-    tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(itemsCol=items, minSupport=percent / 100 * (1 - 1e-9), numPartitions=tasks).fit(filled)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
-    return sets.where(F.col("baskets") * 100 >= F.lit(percent * total)).withColumn("all_baskets", F.lit(total))
+    single = filled.select(F.explode(items).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    found = sorted((r["item"], r["n"]) for r in single.where(F.col("n") * 100 >= F.lit(percent * total)).collect())
+    names = [item for item, _ in found]
+    rows = [([item], n, total) for item, n in found]
+    sets = _larger_sets([(i,) for i in range(len(names))])
+    while sets:
+        counts = _count_sets(filled, names, sets)
+        frequent = [(s, counts[i]) for i, s in enumerate(sets) if counts[i] * 100 >= percent * total]
+        rows += [([names[i] for i in s], n, total) for s, n in frequent]
+        sets = _larger_sets([s for s, _ in frequent])
+    return baskets.sparkSession.createDataFrame(rows, "items array<string>, baskets long, all_baskets long")
 
 
 def bundle_rules(sets: DataFrame) -> DataFrame:

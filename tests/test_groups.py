@@ -54,6 +54,15 @@ def test_a_set_exactly_at_the_limit_is_frequent(spark):
     assert bundle_rules(frequent_sets(rows.where(F.lit(False)), "items", 5)).count() == 0
 
 
+def test_baskets_arent_grown_into_trees(spark, monkeypatch):
+    # A tree of shared items holds nearly every basket where few are alike, however much memory there is.
+    monkeypatch.setattr("pyspark.ml.fpm.FPGrowth.fit", None)
+    monkeypatch.setattr("pyspark.ml.fpm.FPGrowth._fit", None)
+    rows = spark.createDataFrame([([*"abcd", f"only {i}"],) for i in range(200)], "items array<string>").repartition(7)
+    found = {tuple(r["items"]): (r["baskets"], r["all_baskets"]) for r in frequent_sets(rows, "items", 5).collect()}
+    assert found == {s: (200, 200) for size in range(1, 5) for s in combinations("abcd", size)}
+
+
 def test_items_of_a_line(spark):
     line = spark.createDataFrame([("x;;y;x", " NA ", None)], "a string, b string, c string")
     assert line.select(answer_items(["a", "b", "c"])).first()[0] == ["a=x", "a=y"]
