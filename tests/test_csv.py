@@ -66,3 +66,38 @@ def test_parts_drop_only_each_files_first_line(spark):
     assert sorted(rows.collect(), key=str) == sorted(
         [("1", "France"), ("Respondent", "Country"), (None, None), ("2", "Korea, Republic of")], key=str
     )
+
+
+def _in_small_pieces(spark, size: str):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return before
+
+
+def test_a_file_with_line_breaks_in_answers_is_read_in_pieces(spark):
+    # Answers made up for the test: quotes, commas and line breaks at all places.
+    texts = ["a\nb", 'say "x",\n"y"', "\n", '"', "c\r\nd", ",\n,", "plain", None, 'e"\n', "long\n" * 40]
+    rows = [(i, texts[i % 10], texts[i // 10 % 10]) for i in range(300)]
+    path = _fresh("pieces")
+    write_csv(spark.createDataFrame(rows, "id int, a string, b string"), path, single_file=True)
+    before = _in_small_pieces(spark, "500")
+    try:
+        back = read_csv(spark, path, multi_line=True)
+        assert back.dtypes == [("id", "int"), ("a", "string"), ("b", "string")]
+        assert back.rdd.getNumPartitions() > 5
+        assert sorted(back.collect(), key=lambda r: r[0]) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_short_and_long_records_and_stray_quotes(spark):
+    # A file made up for the test, with lines that end in CR LF.
+    path = _fresh("stray.csv")
+    with open(path, "w", newline="") as f:
+        f.write('id,a,b\r\n1\r\n\r\n2,5" pipe,"x\r\ny"\r\n3,z",1,2\r\n')
+    expected = [(1, None, None), (2, '5" pipe', "x\ny"), (3, 'z"', "1")]
+    before = _in_small_pieces(spark, "4")
+    try:
+        assert sorted(map(tuple, read_csv(spark, path, multi_line=True).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
