@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.sources.csv import read_csv_parts
+from tabprep.sources.csv import csv_header, read_csv_parts
 
 # The year in a file name such as 2024.csv or survey-2024.csv.
 YEAR = re.compile(r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])[^/]*$")
@@ -31,13 +31,16 @@ def read_editions(spark: SparkSession, folder: str, columns: list[str]) -> DataF
     """All editions' lines as one table: Respondent as a number, survey_year, and ``columns`` as text.
 
     Each file has a header of its own; values go to columns by name, and a column that a
-    file lacks is NULL. Answers may hold line breaks. There are as many files as editions,
-    and Spark reads a file that may hold line breaks in one task.
+    file lacks is NULL. Answers may hold line breaks. An edition may come in several files;
+    those with the same header are read together.
     """
-    parts = []
+    alike: dict[tuple[int, tuple[str, ...]], list[str]] = {}
     for year, paths in edition_files(spark, folder).items():
         for path in paths:
-            lines = read_csv_parts(spark, path, multi_line=True)
-            present = [F.col(f"`{c}`") if c in lines.columns else F.lit(None).cast("string").alias(c) for c in columns]
-            parts.append(lines.select(F.col("Respondent").cast("bigint"), F.lit(year).alias("survey_year"), *present))
+            alike.setdefault((year, csv_header(spark, path)), []).append(path)
+    parts = []
+    for (year, header), paths in alike.items():
+        lines = read_csv_parts(spark, paths, multi_line=True)
+        present = [F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in columns]
+        parts.append(lines.select(F.col("Respondent").cast("bigint"), F.lit(year).alias("survey_year"), *present))
     return reduce(DataFrame.unionByName, parts)

@@ -164,3 +164,13 @@ def test_segments_settle_within_few_passes(spark, monkeypatch):
     monkeypatch.setattr(segments, "_pass", lambda *a, run=segments._pass: passes.append(1) or run(*a))
     fit_segments(rows, "profile")
     assert len(passes) < 30
+
+
+def test_an_edition_may_come_in_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="editions-")
+    # Exports made up for the test; two files of 2018 share a header.
+    for name, text in {"2018": "Respondent,Comment\n1,\"a\nb\"\n", "2018-1": "Respondent,Comment\n2,c\n", "2018-2": "Comment,Respondent\nd,3\n"}.items():
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    found = read_editions(spark, folder, ["Comment"])
+    assert sorted(map(tuple, found.collect())) == [(1, 2018, "a\nb"), (2, 2018, "c"), (3, 2018, "d")]
