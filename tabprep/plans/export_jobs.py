@@ -11,7 +11,7 @@ from tabprep.operators.filters import select_existing
 from tabprep.operators.profile import describe_table, preview, table_shape
 from tabprep.plans.cleaning import WORKING_COLUMNS
 from tabprep.sources.csv import read_csv, read_csv_parts, write_csv
-from tabprep.sources.storage import new_output_path
+from tabprep.sources.storage import checkpoint_table, new_output_path
 from tabprep.sources.tables import read_table
 
 
@@ -35,10 +35,12 @@ def load_and_describe(spark: SparkSession, csv_path: str) -> DataFrame:
     and text column.
     """
     df = read_csv(spark, csv_path, multi_line=True)
-    shape = table_shape(df).first()
-    print(f"export has {shape['rows']} rows and {shape['columns']} columns")
     preview(df, 5).show(5, truncate=False)
     df.printSchema()
+    # Written once, so that the text isn't parsed again for each step.
+    df = checkpoint_table(df, "survey-export-typed")
+    shape = table_shape(df).first()
+    print(f"export has {shape['rows']} rows and {shape['columns']} columns")
     return describe_table(df)
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tabprep.plans.export_jobs import load_and_describe
 from tabprep.sources.csv import read_csv, read_csv_parts, write_csv
 
 
@@ -101,3 +102,12 @@ def test_short_and_long_records_and_stray_quotes(spark):
         assert sorted(map(tuple, read_csv(spark, path, multi_line=True).collect())) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_an_export_is_parsed_once_for_its_description(spark, capsys):
+    path = _fresh("export")
+    write_csv(spark.createDataFrame([(1, "a\nb"), (2, None)], "id int, a string"), path, single_file=True)
+    described = load_and_describe(spark, path)
+    assert "2 rows and 2 columns" in capsys.readouterr().out
+    assert all(f.endswith(".parquet") for f in described.inputFiles()) and described.inputFiles()
+    assert {(r["column_name"], r["count"], r["max"]) for r in described.collect()} == {("id", 2, "2"), ("a", 1, "a\nb")}
