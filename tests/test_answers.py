@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.numbers import positive_number
 from tabprep.ml.jobs import answer_effects, recommend_answers
+from tabprep.operators import anonymity
 from tabprep.operators.anonymity import blank_identifying
 from tabprep.operators.double_entries import double_entries
 from tabprep.operators.fill_accuracy import constant_fill_accuracy, fold_of, mean_fill_accuracy, mode_fill_accuracy
@@ -185,3 +186,12 @@ def test_nobody_is_singled_out_and_nothing_is_blanked_needlessly(spark):
         could = sum(within(values, true[i]) and within(shown[i], values) and shown[i] != values for i in true)
         assert could == 0 or sizes[values] + could < 10
     assert blank_identifying(df.where(F.lit(False)), ["x", "y", "z"], 10).count() == 0
+
+
+def test_blanking_sends_combinations_to_the_rows(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "a" if i < 12 else None, "b" if i % 2 else "c") for i in range(20)], "id int, x string, y string")
+    found = blank_identifying(df, ["x", "y"], 5)
+    assert "__digest" in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = sorted(found.collect(), key=str)
+    monkeypatch.setattr(anonymity, "BROADCAST_COMBINATIONS", 0)
+    assert sorted(blank_identifying(df, ["x", "y"], 5).collect(), key=str) == expected
