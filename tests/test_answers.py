@@ -143,6 +143,14 @@ def test_recommendations_follow_similar_lines_and_ignore_held_out_wishes(spark):
     assert nothing.count() == 0
 
 
+def test_used_answers_are_split_once_for_each_line(spark):
+    rows = [(i, "a;b" if i % 2 else "b", "c;a", "r") for i in range(20)]
+    df = spark.createDataFrame(rows, "id int, used string, wanted string, role string")
+    found = recommend_answers(df, "used", "wanted", ("role",), F.lit(False), new_output_path(spark, "model"))
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["answer"] for r in found.where("id % 2 = 1").collect()} == {"c"}
+
+
 # --- effects of answers -----------------------------------------------------------
 
 
