@@ -111,3 +111,15 @@ def test_an_export_is_parsed_once_for_its_description(spark, capsys):
     assert "2 rows and 2 columns" in capsys.readouterr().out
     assert all(f.endswith(".parquet") for f in described.inputFiles()) and described.inputFiles()
     assert {(r["column_name"], r["count"], r["max"]) for r in described.collect()} == {("id", 2, "2"), ("a", 1, "a\nb")}
+
+
+def test_a_file_without_line_breaks_in_answers_is_read_in_pieces_too(spark):
+    rows = [(i, 'a, "b"', f"{i};x") for i in range(300)]
+    path = _fresh("lines")
+    write_csv(spark.createDataFrame(rows, "id int, a string, b string"), path, single_file=True)
+    before = _in_small_pieces(spark, "500")
+    try:
+        back = read_csv(spark, path, multi_line=True)
+        assert back.rdd.getNumPartitions() > 5 and sorted(map(tuple, back.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
