@@ -10,7 +10,8 @@ Writer and reader agree on every option that matters for a round trip:
 An empty string is written as a quoted empty field and, as with any Spark CSV
 read, comes back as NULL. Values with embedded newlines need ``multi_line``
 on read. Such files are read in pieces too, but first scanned for where their
-records begin, so it is opt-in.
+records begin, so it is opt-in. A compressed file is always read whole by one task,
+so large tables need several.
 """
 
 from __future__ import annotations
@@ -95,23 +96,32 @@ def read_csv_parts(spark: SparkSession, pattern: str | list[str], multi_line: bo
 
 
 def write_csv(
-    df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", partition_by: str | None = None
+    df: DataFrame,
+    path: str,
+    single_file: bool = False,
+    mode: str = "errorifexists",
+    partition_by: str | None = None,
+    compression: str | None = None,
+    rows_per_file: int | None = None,
 ) -> None:
     """Write ``df`` as a CSV folder with a header.
 
     ``single_file`` gathers the rows into one part file: the upstream work stays
     parallel and only the final write runs as one task, so use it only for
     outputs that one writer can handle. ``partition_by`` names a column whose
-    values become folders; it isn't written into the files.
+    values become folders; it isn't written into the files. ``compression`` names a codec such as
+    ``gzip``; with it, ``rows_per_file`` keeps every file small enough for one task.
     """
     out = df.repartition(1) if single_file else df
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     (
         writer
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(path, compression=compression)
     )

@@ -42,6 +42,14 @@ def test_single_file_on_request(spark):
     assert read_csv(spark, path).count() == 100
 
 
+def test_compressed_files_of_limited_length(spark):
+    rows = [(i, f'line "{i}"\nof an answer') for i in range(100)]
+    path = _fresh("packed")
+    write_csv(spark.createDataFrame(rows, "id int, a string").coalesce(1), path, compression="gzip", rows_per_file=30)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv.gz")]) == 4
+    assert sorted(map(tuple, read_csv(spark, path, multi_line=True).collect())) == rows
+
+
 def test_inferred_types(spark):
     ts = dt.datetime(2026, 1, 20, 5, 49, 17, 123456, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(7, "NA", ts), (8, "52000", None)], "id bigint, s string, t timestamp")
