@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.plans.cleaning import WORKING_COLUMNS
 from tabprep.sources.storage import new_output_path
 from tabprep.sources.tables import SURVEY_SCHEMA
 from tabprep.streaming.core import (
+    BATCH_COLUMN,
     batch_sink,
     is_late,
     latest_values,
@@ -139,13 +141,22 @@ def dedup_into(
     spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append the first line of every respondent under ``root/first_lines``; return all of them."""
-    first = first_line_per_key(response_stream(spark, source, max_files_per_trigger))
+    path = f"{root}/first_lines"
+    write = batch_sink(path)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id:
+            # A micro-batch that is run again replaces its own lines.
+            earlier = lines.sparkSession.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+        write(first_line_per_key(lines, earlier), batch_id)
+
     run_until_caught_up(
-        first.writeStream.outputMode("update")
-        .foreachBatch(batch_sink(f"{root}/first_lines"))
+        response_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{root}/_checkpoints/first_lines")
     )
-    return spark.read.parquet(f"{root}/first_lines").select(*SURVEY_SCHEMA.names)
+    return spark.read.parquet(path).select(*SURVEY_SCHEMA.names)
 
 
 def stream_dedup_respondents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@
   future would move it ahead and drop later lines that are on time. State is one
   row per window and country, which grows by the hour, not with the lines.
 * :func:`running_missing_profile` keeps running broad missing counts.
-* :func:`first_line_per_key` keeps the first line received per respondent with
-  per-key state, so a respondent is emitted once across all micro-batches and
-  restarts.
+* :func:`first_line_per_key` keeps the first line received per respondent of a
+  micro-batch. The lines kept before tell which respondents are known, so a
+  respondent is kept once across all micro-batches and restarts, without state in memory.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tabprep.functions.columns import col_ref
 from tabprep.functions.missing import is_missing_broad
 from tabprep.functions.numbers import positive_number
 from tabprep.functions.time import utc_date
+from tabprep.operators.dedup import first_per_key, without_keys
 from tabprep.streaming.core import is_late
 
 def on_time(stream: DataFrame) -> DataFrame:
@@ -100,22 +101,12 @@ def profile_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def first_line_per_key(stream: DataFrame, key: str = "Respondent", order: str = "received_at") -> DataFrame:
-    """The first line received per key, for update mode: each key once, in the micro-batch it first occurs in.
+def first_line_per_key(
+    lines: DataFrame, earlier: DataFrame | None = None, key: str = "Respondent", order: str = "received_at"
+) -> DataFrame:
+    """The first line received per key, of the lines of one micro-batch.
 
-    State is one row per key, and a micro-batch touches only those of its own
-    keys. Lines are reduced to one per key before the shuffle. The state also
-    holds the time of the first and last micro-batch with lines of the key: a
-    key is new while both are the current one. Lines equal in key and
-    ``order`` must be identical.
+    Keys that occur in ``earlier``, the lines kept from the micro-batches before, are left out.
+    Lines equal in key and ``order`` must be identical.
     """
-    # Within a stream, the current time is that of the micro-batch, also when it is run again.
-    now = F.current_timestamp()
-    line = F.struct(*[col_ref(c).alias(c) for c in stream.columns if c != key])
-    per_key = stream.withColumn("__batch_time", now).groupBy(col_ref(key).alias(key)).agg(
-        F.min_by(line, col_ref(order)).alias("__line"),
-        F.min("__batch_time").alias("__first_batch"),
-        F.max("__batch_time").alias("__last_batch"),
-    )
-    new = per_key.filter((F.col("__first_batch") == now) & (F.col("__last_batch") == now))
-    return new.select(*[col_ref(key) if c == key else F.col("__line").getField(c).alias(c) for c in stream.columns])
+    return first_per_key(lines if earlier is None else without_keys(lines, earlier, key), key, order)

@@ -11,7 +11,7 @@ from tabprep.functions.numbers import positive_number
 from tabprep.operators.association import association_strength, contingency_cells, contingency_table
 from tabprep.operators.batches import quarantine_lines, typed_lines, upsert_by_key
 from tabprep.operators import dedup
-from tabprep.operators.dedup import conflicting_versions, first_per_key, latest_per_key
+from tabprep.operators.dedup import conflicting_versions, first_per_key, latest_per_key, without_keys
 from tabprep.operators.filters import drop_missing, drop_value, positive_values, select_existing
 from tabprep.operators.impute import attach_lookup, impute_constant, impute_group_mode, impute_mean, impute_mode
 from tabprep.operators.multivalue import answer_counts, answer_transitions, explode_answers
@@ -338,6 +338,14 @@ def test_only_lines_of_repeated_keys_are_shuffled_whole(spark, monkeypatch):
     assert {tuple(r) for r in latest_per_key(df, "k", "t").collect()} == expected
 
 
+def test_lines_without_known_keys(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")], "k int, v string")
+    known = spark.createDataFrame([(1,), (1,), (None,), (9,)], "k int")
+    assert {tuple(r) for r in without_keys(df, known, "k").collect()} == {(2, "c"), (3, "e")}
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", 0)
+    assert {tuple(r) for r in without_keys(df, known, "k").collect()} == {(2, "c"), (3, "e")}
+
+
 def test_conflicting_versions(spark):
     rows = [
         (1, 1, "a", None, "s"),

@@ -102,6 +102,28 @@ def test_dedup_resumes_without_repeating_a_respondent(spark, sf0001, growing, zo
     assert_matches_sql(first, (SQL / "stream_dedup_respondents.sql").read_text(), sf0001)
 
 
+def test_dedup_keeps_no_lines_in_state_and_can_run_a_batch_again(spark):
+    # Made-up lines; of respondent 2 one more comes later, and of respondent 1 two come at once.
+    source, root = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-root-")
+    start = dt.datetime(2026, 1, 10, 12, tzinfo=dt.timezone.utc)
+    for batch in ([(1, 5), (1, 3), (2, 4)], [(2, 6), (3, 7)]):
+        empty = {c: None for c in SURVEY_SCHEMA.names}
+        lines = [
+            empty | {"Respondent": r, "Country": str(at), "received_at": start + dt.timedelta(hours=at)} for r, at in batch
+        ]
+        spark.createDataFrame(lines, SURVEY_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        first = T.dedup_into(spark, source, root)
+    expected = [(1, "3"), (2, "4"), (3, "7")]
+    assert sorted(map(tuple, first.select("Respondent", "Country").collect())) == expected
+    checkpoint = Path(root, "_checkpoints", "first_lines")
+    assert not (checkpoint / "state").exists()
+    # As if the last micro-batch had been stopped after its lines were written.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink()
+    again = T.dedup_into(spark, source, root)
+    assert sorted(map(tuple, again.select("Respondent", "Country").collect())) == expected
+
+
 def test_a_submission_time_in_the_future_drops_no_later_line(spark):
     hour = dt.datetime(2026, 1, 10, 12, 30, tzinfo=dt.timezone.utc)
     day = dt.timedelta(days=1)
